@@ -37,7 +37,7 @@ def week_ending_monday(d) -> Column:
 
 def try_dates(s: Column, patterns: list[str]) -> Column:
     """First pattern that reads ``s`` as a real calendar date, else NULL."""
-    return F.coalesce(*[F.try_to_date(s, F.lit(p)) for p in patterns])
+    return F.coalesce(*[F.try_to_date(s, p) for p in patterns])
 
 
 # Format cascade for birthdays: ISO, then month-first, then day-first.
@@ -88,7 +88,7 @@ def japanese_era_date(s: Column) -> Column:
     month = F.regexp_extract(s, m, 3).cast("int")
     day = F.regexp_extract(s, m, 4).cast("int")
     text = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(s.rlike(m), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(m), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def cascade_date(s: Column) -> Column:
