@@ -196,17 +196,22 @@ def render_title(title: Column) -> Column:
     return html_escape(F.regexp_replace(F.regexp_replace(title, r"\r$", ""), r"^#+\s*", ""))
 
 
-def pages(docs: DataFrame, template: str = PAGE_TEMPLATE) -> DataFrame:
-    """One HTML page per document: the template with title and body filled."""
-    d = split_title(docs)
+def page_html(title: Column, body: Column, template: str = PAGE_TEMPLATE) -> Column:
+    """The template with the rendered title and body in their slots."""
     title_slot, body_slot = "{{title}}", "{{body}}"
     head, _, tail = template.partition(body_slot)
-    html = F.concat(
-        F.replace(F.lit(head), F.lit(title_slot), render_title(F.col("title"))),
-        render_body(F.col("body")),
-        F.replace(F.lit(tail), F.lit(title_slot), render_title(F.col("title"))),
+    t = render_title(title)
+    return F.concat(
+        F.replace(F.lit(head), F.lit(title_slot), t),
+        render_body(body),
+        F.replace(F.lit(tail), F.lit(title_slot), t),
     )
-    return d.select("name", html.alias("html"))
+
+
+def pages(docs: DataFrame, template: str = PAGE_TEMPLATE) -> DataFrame:
+    """One HTML page per document: the template with title and body filled."""
+    d = split_title(docs)
+    return d.select("name", page_html(F.col("title"), F.col("body"), template).alias("html"))
 
 
 def publish_pages(docs: DataFrame, target: str, template: str = PAGE_TEMPLATE) -> None:
