@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import week_ending_monday
@@ -19,13 +19,19 @@ def weekly_sums(df: DataFrame, time_col: str, value_col: str, out: str = "amount
 def fill_weeks(weekly: DataFrame, zero: Column, out: str = "amount") -> DataFrame:
     """Add the empty weeks between the first and last label, with ``zero``.
 
-    The calendar is generated from a one-row aggregate of the labels, so it
-    holds one row per week of the covered span, then left-joined on the label.
+    Each week row also emits the missing labels up to the next week present
+    (found with ``lead``), so the filled series comes from one pass over the
+    weekly aggregate; the window holds one row per week with payments, a
+    table bounded by the calendar rather than by the data.
     """
-    span = weekly.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 week"))).alias("week")
+    with_next = weekly.withColumn("_next", F.lead("week").over(Window.orderBy("week")))
+    gaps = with_next.select(
+        "week",
+        F.col(out),
+        F.explode(
+            F.sequence(F.col("week"), F.coalesce(F.date_sub("_next", 7), F.col("week")), F.expr("interval 1 week"))
+        ).alias("_w"),
     )
-    return calendar.join(weekly, "week", "left").select(
-        "week", F.coalesce(F.col(out), zero).alias(out)
+    return gaps.select(
+        F.col("_w").alias("week"), F.when(F.col("_w") == F.col("week"), F.coalesce(F.col(out), zero)).otherwise(zero).alias(out)
     )

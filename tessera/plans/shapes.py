@@ -71,9 +71,16 @@ def grid_size(valid: DataFrame, layer: str = DISTRICT) -> float:
     return float(size)
 
 
+def stored_rings(vertices: DataFrame) -> DataFrame:
+    """Valid rings with ids, written once to the shared folder: the join reads
+    them four times (cells and geometry of both sides) plus once for the grid
+    size, and rebuilding them would re-run two shuffles each time."""
+    return materialize(S.with_ring_id(S.valid_rings(vertices)), vertices.sparkSession, "rings")
+
+
 def region_district_pairs(vertices: DataFrame, cell: float | None = None) -> DataFrame:
     """Distinct (region, district) name pairs whose shapes meet."""
-    valid = S.with_ring_id(S.valid_rings(vertices))
+    valid = stored_rings(vertices)
     size = cell or grid_size(valid)
     regions = valid.where(F.col("layer") == REGION)
     districts = valid.where(F.col("layer") == DISTRICT)
@@ -114,7 +121,7 @@ def region_overlap_spherical_job(spark: SparkSession, tables_dir: str) -> DataFr
 def district_adjacency_components(vertices: DataFrame, cell: float | None = None) -> DataFrame:
     """Each district with the smallest name in its cluster of touching
     districts, and the cluster's size."""
-    valid = S.with_ring_id(S.valid_rings(vertices))
+    valid = stored_rings(vertices)
     size = cell or grid_size(valid)
     districts = valid.where(F.col("layer") == DISTRICT)
     met = S.meeting_rings(districts, districts, size, same_side=True)
