@@ -278,10 +278,12 @@ def gnomonic(vertices: DataFrame, center: tuple[float, float, float]) -> DataFra
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(node, component)`` where component is the smallest node id reachable.
 
-    Minimum-label propagation with DataFrame joins: each round every node
-    takes the smallest label among itself and its neighbours, with labels
-    checkpointed to the shared folder so lineage stays short.  Rounds stop
-    when no label changes (at most the graph diameter).
+    Each round has two DataFrame steps: every node takes the smallest label
+    among itself and its neighbours, then every node jumps to its label's
+    label (pointer jumping), which halves the remaining distance to the
+    smallest node instead of moving one hop per round.  Labels are
+    checkpointed to the shared folder each round so lineage stays short, and
+    rounds stop once no label changes.
     """
     from tessera.session import shared_dir
 
@@ -292,11 +294,15 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offered = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("offer"))
-        new = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved")
+        hop = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("new")
+        )
+        parent = hop.select(F.col("node").alias("new"), F.col("new").alias("grand"))
+        jumped = hop.join(parent, "new", "left").select(
+            "node", "label", F.least("new", F.coalesce("grand", "new")).alias("new")
         ).checkpoint()
-        moved = new.where("_moved").limit(1).count()
-        labels = new.select("node", "label")
+        moved = jumped.where(F.col("new") < F.col("label")).limit(1).count()
+        labels = jumped.select("node", F.col("new").alias("label"))
         if moved == 0:
             break
     return labels.withColumnRenamed("label", "component")
