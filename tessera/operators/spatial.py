@@ -266,9 +266,9 @@ def gnomonic(vertices: DataFrame, center: tuple[float, float, float]) -> DataFra
     worst = vertices.select(F.min(dot)).first()[0]
     if worst is not None and worst <= 0:
         raise ValueError("shapes do not fit in one hemisphere around their mean direction")
-    return vertices.withColumn("longitude", (px * e1[0] + py * e1[1] + pz * e1[2]) / dot).withColumn(
-        "latitude", (px * e2[0] + py * e2[1] + pz * e2[2]) / dot
-    )
+    x = ((px * e1[0] + py * e1[1] + pz * e1[2]) / dot).alias("longitude")
+    y = ((px * e2[0] + py * e2[1] + pz * e2[2]) / dot).alias("latitude")
+    return vertices.select(*[x if c == "longitude" else y if c == "latitude" else F.col(c) for c in vertices.columns])
 
 
 # --------------------------------------------------------------------------

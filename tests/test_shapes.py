@@ -145,3 +145,35 @@ def test_components_chain(spark):
     links = spark.createDataFrame([("g", "f"), ("f", "e"), ("e", "d"), ("b", "c")], "a string, b string")
     got = {r.node: r.component for r in S.connected_components(nodes, links).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "d", "e": "d", "f": "d", "g": "d"}
+
+
+def test_great_circle_edges_bulge_poleward(spark):
+    # made-up shapes for the test: a wide region whose top edge runs along 60N
+    # (the great circle between its corners reaches about 61.5N at 20E) and a
+    # small district at 60.5-60.7N under that bulge
+    def ring(layer, name, pts):
+        return [(layer, name, None, 0, i + 1, float(x), float(y)) for i, (x, y) in enumerate(pts)]
+
+    rows = ring("region", "North", [(0, 50), (40, 50), (40, 60), (0, 60), (0, 50)]) + ring(
+        "district", "Bulge", [(19.9, 60.5), (20.1, 60.5), (20.1, 60.7), (19.9, 60.7), (19.9, 60.5)]
+    )
+    df = spark.createDataFrame(rows, "layer string, shape_name string, shape_type string, part long, sequence_num long, longitude double, latitude double")
+    assert SH.region_overlap_counts(df).count() == 0
+    assert [tuple(r) for r in SH.region_overlap_spherical(df).collect()] == [("North", 1)]
+
+
+def test_gnomonic_keeps_great_circle_points_collinear(spark):
+    import math
+
+    def unit(lon, lat):
+        lon, lat = math.radians(lon), math.radians(lat)
+        return (math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat))
+
+    a, b = unit(0, 60), unit(40, 60)
+    mid = [x + y for x, y in zip(a, b)]
+    n = math.sqrt(sum(x * x for x in mid))
+    mlon, mlat = math.degrees(math.atan2(mid[1], mid[0])), math.degrees(math.asin(mid[2] / n))
+    pts = spark.createDataFrame([(0.0, 60.0), (40.0, 60.0), (mlon, mlat)], "longitude double, latitude double")
+    p = [(r.longitude, r.latitude) for r in S.gnomonic(pts, S.gnomonic_center(pts)).collect()]
+    cross = (p[1][0] - p[0][0]) * (p[2][1] - p[0][1]) - (p[1][1] - p[0][1]) * (p[2][0] - p[0][0])
+    assert abs(cross) < 1e-12
