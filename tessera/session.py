@@ -2,11 +2,13 @@
 
 Jobs that cut lineage or write intermediate tables need a folder every
 executor can reach.  The cluster names it in ``spark.checkpoint.dir``; it is
-read from the session and never invented here.
+read from the session.  Only a ``local``-mode session that names none gets a
+fresh folder of its own, since there one machine is the whole cluster.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Also makes it the SparkContext checkpoint directory so that
+    On a cluster the setting is required.  Also makes it the SparkContext checkpoint directory so that
     ``DataFrame.checkpoint()`` writes there.
     """
     sc = spark.sparkContext
@@ -34,6 +36,10 @@ def shared_dir(spark: SparkSession) -> str:
                 path = spark.conf.get(CHECKPOINT_KEY)
             except Exception:
                 path = None
+        if not path and sc.master.startswith("local"):
+            # In local mode the driver machine is the whole cluster, so a
+            # fresh folder on it is shared by every executor thread.
+            path = tempfile.mkdtemp(prefix="tessera-")
         if not path:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
