@@ -177,3 +177,30 @@ def test_gnomonic_keeps_great_circle_points_collinear(spark):
     p = [(r.longitude, r.latitude) for r in S.gnomonic(pts, S.gnomonic_center(pts)).collect()]
     cross = (p[1][0] - p[0][0]) * (p[2][1] - p[0][1]) - (p[1][1] - p[0][1]) * (p[2][0] - p[0][0])
     assert abs(cross) < 1e-12
+
+
+def _shortest_plain(x):
+    from decimal import Decimal
+
+    text = format(Decimal(repr(x)), "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return text
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_coordinate_text_is_shortest_round_trip(spark, request, which):
+    df = _vertices(spark, request.getfixturevalue(which))
+    vals = df.select(F.explode(F.array("longitude", "latitude")).alias("x")).where(F.col("x").isNotNull()).distinct()
+    got = {r.x: r.t for r in vals.select("x", S.coordinate_text(F.col("x")).alias("t")).collect()}
+    bad = {x: t for x, t in got.items() if t != _shortest_plain(x)}
+    assert not bad
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spatial_join_has_no_cartesian_product(spark, sf0001):
+    plan = _plan(SH.region_district_pairs(_vertices(spark, sf0001)))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
