@@ -204,3 +204,30 @@ def _plan(df):
 def test_spatial_join_has_no_cartesian_product(spark, sf0001):
     plan = _plan(SH.region_district_pairs(_vertices(spark, sf0001)))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
+def test_district_clusters_match_union_find(spark, request, which):
+    df = _vertices(spark, request.getfixturevalue(which))
+    rings = {k: np.array([p[1:] for p in v[0]], dtype=float) for k, v in ref_rings(_rows(df)).items() if v[3] and k[0] == "district"}
+    names = sorted({k[1] for k in rings})
+    parent = {n: n for n in names}
+
+    def find(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    items = list(rings.items())
+    for i, (ka, a) in enumerate(items):
+        for kb, b in items[i + 1:]:
+            if ka[1] != kb[1] and polygons_meet(a, b):
+                ra, rb = find(ka[1]), find(kb[1])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    comp = {n: find(n) for n in names}
+    sizes = {}
+    for c in comp.values():
+        sizes[c] = sizes.get(c, 0) + 1
+    want = {(n, comp[n], sizes[comp[n]]) for n in names}
+    assert {tuple(r) for r in SH.district_adjacency_components(df).collect()} == want
