@@ -1,14 +1,16 @@
 """Tracked staff columns maintained from the change log read as a stream.
 
 State is kept per ``employee_id`` by ``applyInPandasWithState``: whether the
-employee is present, the tracked ``dept`` and ``job_title``, and the highest
-``seq`` applied.  An employee's state is seeded from the snapshot the first
+employee is present, the tracked ``dept`` and ``job_title``, and the order
+key ``(seq, changed_at, change_id)`` of the last change applied.  An employee's state is seeded from the snapshot the first
 time one of its changes arrives (the snapshot row rides along through a
 stream-static join), so seeding emits nothing.  Each batch applies the new
-changes in ``seq`` order, ignores any change whose ``seq`` is not above the
-last applied one (which also drops re-sent changes), and emits the batch's
-net change to the tracked columns as ``INSERT``/``DELETE`` rows.  The feed
-carries the ``seq`` it reflects, so the current state is the baseline
+changes in key order and ignores any change whose key is not above the last
+applied one, so out-of-date changes are dropped and the outcome does not
+depend on how changes fall into batches; a change delivered twice is
+dropped before that by a stateful ``dropDuplicates`` on ``change_id``.  Each
+batch emits its net change to the tracked columns as ``INSERT``/``DELETE``
+rows carrying the key they reflect, so the current state is the baseline
 overlaid with each employee's latest feed rows.
 """
 
@@ -24,14 +26,18 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tessera.streaming.common import file_stream, run_until_caught_up
 
 TRACKED = ["dept", "job_title"]
-FEED_SCHEMA = "employee_id long, dept string, job_title string, action string, is_update boolean, seq long"
-STATE_SCHEMA = "present boolean, dept string, job_title string, last_seq long"
+FEED_SCHEMA = (
+    "employee_id long, dept string, job_title string, action string, is_update boolean, "
+    "seq long, changed_at timestamp_ntz, change_id long"
+)
+STATE_SCHEMA = "present boolean, dept string, job_title string, last_seq long, last_at timestamp_ntz, last_id long"
 
 
 def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
-        present, dept, job, last = state.get
+        present, dept, job, last_seq, last_at, last_id = state.get
+        last = None if last_seq is None else (last_seq, pd.Timestamp(last_at), last_id)
     else:
         first = pdf.iloc[0]
         present = bool(first["_base_present"]) if pd.notna(first["_base_present"]) else False
@@ -41,24 +47,27 @@ def _apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame
     old = (present, dept, job)
     pdf = pdf.drop_duplicates("change_id").sort_values(["seq", "changed_at", "change_id"])
     for row in pdf.itertuples(index=False):
-        if last is not None and row.seq <= last:
+        order = (int(row.seq), pd.Timestamp(row.changed_at), int(row.change_id))
+        if last is not None and order <= last:
             continue
-        last = int(row.seq)
+        last = order
         if str(row.op).upper() == "DELETE":
             present, dept, job = False, None, None
         else:
             present = True
             dept = None if pd.isna(row.dept) else row.dept
             job = None if pd.isna(row.job_title) else row.job_title
-    state.update((present, dept, job, last))
+    state.update((present, dept, job, *(last if last is not None else (None, None, None))))
     emp = int(key[0])
     out = []
     changed = (old[1], old[2]) != (dept, job)
+    tail = last if last is not None else (None, None, None)
     if old[0] and (not present or changed):
-        out.append((emp, old[1], old[2], "DELETE", bool(present), last))
+        out.append((emp, old[1], old[2], "DELETE", bool(present), *tail))
     if present and (not old[0] or changed):
-        out.append((emp, dept, job, "INSERT", bool(old[0]), last))
-    yield pd.DataFrame(out, columns=["employee_id", "dept", "job_title", "action", "is_update", "seq"])
+        out.append((emp, dept, job, "INSERT", bool(old[0]), *tail))
+    cols = ["employee_id", "dept", "job_title", "action", "is_update", "seq", "changed_at", "change_id"]
+    yield pd.DataFrame(out, columns=cols)
 
 
 def run_tracked_changes(
@@ -72,7 +81,11 @@ def run_tracked_changes(
         F.col("dept").alias("_base_dept"),
         F.col("job_title").alias("_base_job"),
     ).dropDuplicates(["employee_id"])
-    changes = file_stream(spark, source, schema, files_per_batch).join(base, "employee_id", "left")
+    changes = (
+        file_stream(spark, source, schema, files_per_batch)
+        .dropDuplicates(["change_id"])
+        .join(base, "employee_id", "left")
+    )
     out = changes.groupBy("employee_id").applyInPandasWithState(
         _apply, FEED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -90,10 +103,10 @@ def run_tracked_changes(
 def current_tracked(spark: SparkSession, baseline: DataFrame, feed: str) -> DataFrame:
     """Baseline tracked columns overlaid with each employee's latest feed rows."""
     f = spark.read.schema(FEED_SCHEMA).parquet(feed)
-    latest = f.groupBy("employee_id").agg(
-        F.max("seq").alias("seq"),
-    ).join(f, ["employee_id", "seq"])
+    order = F.struct("seq", "changed_at", "change_id")
+    last = f.groupBy("employee_id").agg(F.max(order).alias("_k"))
+    latest = f.join(last, (f["employee_id"] == last["employee_id"]) & (order == last["_k"])).drop(last["employee_id"])
     inserted = latest.where(F.col("action") == "INSERT").select("employee_id", *TRACKED)
-    base = baseline.select("employee_id", *TRACKED).dropDuplicates(["employee_id"])
+    base = baseline.distinct().select("employee_id", *TRACKED)
     untouched = base.join(f.select("employee_id").distinct(), "employee_id", "left_anti")
     return untouched.unionByName(inserted)
