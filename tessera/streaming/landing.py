@@ -2,9 +2,10 @@
 
 The stream's unit is a file's lines (one Parquet file of line rows per
 landed file).  Each micro-batch is parsed, validated and typed exactly like
-the batch load; files whose name was loaded before are skipped, then the
-loaded rows and the quarantined lines are written under the batch id, so a
-replayed batch replaces its own output and a restart loads nothing twice.
+the batch load; files whose name is in the loaded-files table are skipped,
+then the loaded rows, the quarantined lines and the batch's file names are
+written under the batch id, so a replayed batch replaces its own output and
+a restart loads nothing twice.
 """
 
 from __future__ import annotations
@@ -16,30 +17,41 @@ from tessera.sources import landing as L
 from tessera.streaming.common import file_stream, run_until_caught_up
 
 
-def _loader(spark: SparkSession, target: str, quarantine: str):
+def _loader(spark: SparkSession, target: str, quarantine: str, files: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = L.under(batch, L.PEOPLE_PREFIX)
-        try:
-            seen = spark.read.parquet(target).where(F.col("batch_id") != batch_id).select("file_name").distinct()
-            lines = lines.join(seen, "file_name", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+        seen = spark.read.parquet(files).where(F.col("batch_id") != batch_id).select("file_name")
+        lines = lines.join(seen, "file_name", "left_anti")
         classified = L.classify_people(lines).persist()
         L.loaded(classified).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         L.rejected(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        classified.select("file_name").distinct().write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")
         classified.unpersist()
 
     return load
 
 
 def run_autoload(
-    spark: SparkSession, source: str, schema, target: str, quarantine: str, checkpoints: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    schema,
+    target: str,
+    quarantine: str,
+    files: str,
+    checkpoints: str,
+    files_per_batch: int | None = None,
 ) -> None:
-    """Load every landed file in ``source`` that no earlier run loaded."""
+    """Load every landed file in ``source`` that no earlier run loaded.
+
+    ``files`` is the durable list of loaded file names; a file name found
+    there is never loaded again, even if the file lands a second time.  All
+    lines of one landed file must reach the same micro-batch, so a
+    ``files_per_batch`` limit must not split the Parquet files holding them.
+    """
+    spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{files}/batch_id=-1")
     q = (
         file_stream(spark, source, schema, files_per_batch)
-        .writeStream.foreachBatch(_loader(spark, target, quarantine))
+        .writeStream.foreachBatch(_loader(spark, target, quarantine, files))
         .option("checkpointLocation", checkpoints)
         .trigger(availableNow=True)
         .start()
