@@ -50,7 +50,7 @@ def test_titles_against_sql(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_blocks_outline_counts_match_reference(spark, request, which):
+def test_blocks_outline_counts_match_plain_python(spark, request, which):
     df, docs = _docs(spark, request.getfixturevalue(which))
     want_blocks = sorted(b for n, t in docs for b in ref_blocks(n, t))
     assert sorted(map(tuple, D.code_blocks(df).collect())) == want_blocks
