@@ -38,6 +38,11 @@ def dedup_payments(payments: DataFrame) -> DataFrame:
 # Weekly totals for the dashboard
 
 
+def _midnight(d: dt.date):
+    """Midnight of ``d`` as a ``timestamp_ntz`` literal (no time zone involved)."""
+    return F.expr(f"TIMESTAMP_NTZ '{d.isoformat()} 00:00:00'")
+
+
 def weekly_payment_totals(
     payments: DataFrame,
     year: int = 2021,
@@ -54,20 +59,18 @@ def weekly_payment_totals(
     spark = payments.sparkSession
     t = F.col("payment_time")
     p = parsed_payments(payments).select("payment_id", "payment_time", "amount_spent")
-    p = p.where((t >= F.lit(dt.datetime(year, 1, 1))) & (t < F.lit(dt.datetime(year + 1, 1, 1))))
-    p = p.withColumn("payment_time", t.cast("timestamp_ntz"))
+    p = p.where((t >= _midnight(dt.date(year, 1, 1))) & (t < _midnight(dt.date(year + 1, 1, 1))))
     if start is not None:
-        p = p.where(t >= F.lit(dt.datetime(start.year, start.month, start.day)))
+        p = p.where(t >= _midnight(start))
     if end is None and midnight_end:
         end = p.agg(F.max(F.to_date(t))).first()[0]
         if end is None:
             return spark.createDataFrame([], f"week date, amount {AMOUNT}")
     if end is not None:
-        bound = dt.datetime(end.year, end.month, end.day)
         if midnight_end:
-            p = p.where(t <= F.lit(bound))
+            p = p.where(t <= _midnight(end))
         else:
-            p = p.where(t < F.lit(bound + dt.timedelta(days=1)))
+            p = p.where(t < _midnight(end + dt.timedelta(days=1)))
     weekly = (
         p.dropDuplicates(["payment_id"])
         .groupBy(week_ending_monday(F.to_date(t)).alias("week"))

@@ -102,3 +102,12 @@ def test_numbering_matches_plain_window_under_tiny_partitions(spark):
     got = number_rows(df.repartition(13), [F.col("k"), F.col("id")])
     want = df.withColumn("row_num", F.row_number().over(Window.orderBy("k", "id")))
     assert sorted(map(tuple, got.select("id", "row_num").collect())) == sorted(map(tuple, want.select("id", "row_num").collect()))
+
+
+@pytest.mark.parametrize("job,sql", ORACLES[:3] + ORACLES[-1:])
+def test_session_time_zone_does_not_matter(spark, sf001, job, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_as_sql(getattr(P, job)(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
