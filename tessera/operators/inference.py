@@ -22,6 +22,7 @@ answers makes every later use read the same result.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
@@ -108,3 +109,14 @@ def join_answers(rows: DataFrame, answers: DataFrame, on: list[str]) -> DataFram
     for c in on:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_in_{c}"))
     return rows.join(a, cond, "left").drop(*[f"_in_{c}" for c in on])
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so Python workers run them
+    without having the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -9,6 +9,8 @@ NULL input gives NULL from both.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +54,14 @@ def udf_triples(rows: DataFrame, key: str) -> DataFrame:
 
 def udf_triples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udf_triples(read_table(spark, tables_dir, "orders"), "o_orderkey")
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so Python workers run them
+    without having the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -16,6 +16,7 @@ overlaid with each employee's latest feed rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -110,3 +111,14 @@ def current_tracked(spark: SparkSession, baseline: DataFrame, feed: str) -> Data
     base = baseline.distinct().select("employee_id", *TRACKED)
     untouched = base.join(f.select("employee_id").distinct(), "employee_id", "left_anti")
     return untouched.unionByName(inserted)
+
+
+def _ship_by_value() -> None:
+    """Pickle this module's functions by value, so Python workers run them
+    without having the package installed."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
