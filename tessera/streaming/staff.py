@@ -2,13 +2,14 @@
 
 State is kept per ``employee_id`` by ``applyInPandasWithState``: whether the
 employee is present, the tracked ``dept`` and ``job_title``, and the order
-key ``(seq, changed_at, change_id)`` of the last change applied.  An employee's state is seeded from the snapshot the first
-time one of its changes arrives (the snapshot row rides along through a
+key ``(seq, changed_at, change_id)`` of the last change applied.  An
+employee's state is seeded from the snapshot the first time one of its
+changes arrives (the snapshot row rides along through a
 stream-static join), so seeding emits nothing.  Each batch applies the new
 changes in key order and ignores any change whose key is not above the last
-applied one, so out-of-date changes are dropped and the outcome does not
-depend on how changes fall into batches; a change delivered twice is
-dropped before that by a stateful ``dropDuplicates`` on ``change_id``.  Each
+applied one, so out-of-date changes are dropped, a change delivered twice
+counts once (its key is not above itself), and the outcome does not depend
+on how changes fall into batches.  Each
 batch emits its net change to the tracked columns as ``INSERT``/``DELETE``
 rows carrying the key they reflect, so the current state is the baseline
 overlaid with each employee's latest feed rows.
@@ -82,11 +83,7 @@ def run_tracked_changes(
         F.col("dept").alias("_base_dept"),
         F.col("job_title").alias("_base_job"),
     ).dropDuplicates(["employee_id"])
-    changes = (
-        file_stream(spark, source, schema, files_per_batch)
-        .dropDuplicates(["change_id"])
-        .join(base, "employee_id", "left")
-    )
+    changes = file_stream(spark, source, schema, files_per_batch).join(base, "employee_id", "left")
     out = changes.groupBy("employee_id").applyInPandasWithState(
         _apply, FEED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
