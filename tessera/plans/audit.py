@@ -230,3 +230,27 @@ SELECT object_id, CAST(count(DISTINCT user_name) AS DOUBLE) AS approx_users
 FROM reads WHERE object_id IS NOT NULL GROUP BY object_id
 """
 )
+
+
+def tag_value_variants(tags: DataFrame) -> DataFrame:
+    """Tag values written several ways: per tag name and value folded to
+    lower case without surrounding spaces, the distinct spellings in use and
+    the objects tagged under each.  Exact-match audits miss the other
+    spellings, so these are worth fixing at the source."""
+    folded = F.lower(F.trim(F.col("tag_value")))
+    per_spelling = tags.groupBy("tag_name", folded.alias("folded_value"), "tag_value").agg(
+        F.countDistinct("object_id").alias("objects")
+    )
+    return (
+        per_spelling.groupBy("tag_name", "folded_value")
+        .agg(
+            F.count(F.lit(1)).alias("spellings"),
+            F.array_sort(F.collect_list(F.struct("tag_value", "objects"))).alias("variants"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
+def tag_value_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_value_variants(read_table(spark, tables_dir, "object_tags"))
+

@@ -349,3 +349,41 @@ PAYMENTS_GLOBAL_NUMBERING_SQL = (
 SELECT payment_id, row_number() OVER (ORDER BY t ASC NULLS LAST, payment_id) AS row_num FROM clean
 """
 )
+
+
+# --------------------------------------------------------------------------
+# Arrival delays
+
+
+def payments_late_arrivals(payments: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per week of payment time: distinct payments, how many arrived more than
+    ``late_after_days`` after the payment, and the longest delay in hours."""
+    t = F.col("payment_time")
+    delay = F.expr("timestampdiff(SECOND, payment_time, loaded_at)")
+    late = F.col("loaded_at") > t + F.expr(f"INTERVAL {int(late_after_days)} DAYS")
+    return (
+        dedup_payments(payments)
+        .where(t.isNotNull())
+        .groupBy(week_ending_monday(F.to_date(t)).alias("week"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.count(F.when(late, 1)).alias("late_payments"),
+            F.round(F.max(delay) / 3600.0, 3).alias("max_delay_hours"),
+        )
+    )
+
+
+def payments_late_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payments_late_arrivals(read_table(spark, tables_dir, "payments"))
+
+
+PAYMENTS_LATE_ARRIVALS_SQL = (
+    _CLEAN_SQL
+    + f"""
+SELECT {_WEEK} AS week, count(*) AS payments,
+       count(*) FILTER (WHERE loaded_at > t + INTERVAL 7 DAY) AS late_payments,
+       round(max(epoch(loaded_at) - epoch(t)) / 3600.0, 3) AS max_delay_hours
+FROM clean WHERE t IS NOT NULL GROUP BY 1
+"""
+)
+

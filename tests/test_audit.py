@@ -64,3 +64,13 @@ def test_two_tag_names_same_value_and_missing_query(spark):
     assert detail == {("q1", 1): "R1", ("q2", 1): "R1", ("q3", 3): "R2", ("q9", 3): None}
     orphans = {r.query_id: r.object_count for r in A.orphan_accesses(queries, access).collect()}
     assert orphans == {"q9": 1, "q4": None, "q5": 0}
+
+
+def test_tag_value_variants(spark):
+    tags = spark.createDataFrame(
+        [("PII", "Confidential", 1), ("PII", "confidential ", 2), ("PII", "Confidential", 3), ("PII", "Public", 4), ("SEC", "Confidential", 5)],
+        "tag_name string, tag_value string, object_id long",
+    )
+    got = [(r.tag_name, r.folded_value, r.spellings, [tuple(v) for v in r.variants]) for r in A.tag_value_variants(tags).collect()]
+    assert got == [("PII", "confidential", 2, [("Confidential", 2), ("confidential ", 1)])]
+

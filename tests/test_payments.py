@@ -15,6 +15,7 @@ ORACLES = [
     ("customer_weekly_totals_job", P.CUSTOMER_WEEKLY_TOTALS_SQL),
     ("top_customers_by_spend_job", P.TOP_CUSTOMERS_BY_SPEND_SQL),
     ("payments_global_numbering_job", P.PAYMENTS_GLOBAL_NUMBERING_SQL),
+    ("payments_late_arrivals_job", P.PAYMENTS_LATE_ARRIVALS_SQL),
 ]
 
 
