@@ -23,3 +23,16 @@ JOBS = [
 def test_no_python_in_plan(spark, sf0001, job):
     plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_weekly_totals_read_payments_once(spark, sf0001):
+    plan = payments.weekly_payment_totals_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("payments.parquet") == 1
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    from tessera.plans import audit
+
+    plan = audit.tagged_access_audit_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(tag_value,Confidential)" in plan
+    assert "query_text" not in plan  # unused wide column never read
