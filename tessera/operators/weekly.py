@@ -1,20 +1,11 @@
-"""Weekly buckets that run Tuesday through Monday, labelled by the Monday."""
+"""Weekly series: weeks run Tuesday through Monday and are labelled by the
+Monday (see :func:`tessera.functions.dates.week_ending_monday`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import week_ending_monday
-
-
-def weekly_sums(df: DataFrame, time_col: str, value_col: str, out: str = "amount") -> DataFrame:
-    """Sum ``value_col`` per week label of ``time_col`` (weeks with rows only)."""
-    return (
-        df.groupBy(week_ending_monday(F.to_date(F.col(time_col))).alias("week"))
-        .agg(F.sum(value_col).alias(out))
-    )
-
 
 def fill_weeks(weekly: DataFrame, zero: Column, out: str = "amount") -> DataFrame:
     """Add the empty weeks between the first and last label, with ``zero``.
