@@ -209,13 +209,13 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
     opens = present & (~F.col("_prev_present") | differs)
     closes = ~present & F.col("_prev_present")
     bounds = ev.where(opens | closes).select("*", opens.alias("_opens"))
-    versions = bounds.select("*", F.lead("changed_at").over(w).alias("valid_to"), F.lead("op").over(w).alias("_next"))
+    versions = bounds.select("*", F.lead("changed_at").over(w).alias("valid_to"))
     return versions.where("_opens").select(
         "employee_id",
         *TRACKED,
         F.col("changed_at").alias("valid_from"),
         "valid_to",
-        F.col("_next").isNull().alias("is_current"),
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 
