@@ -62,7 +62,8 @@ def _history_brute_force(base_rows, changes):
                 open_v = (d, j, at)
         if open_v is not None:
             out.append((e, open_v[0], open_v[1], open_v[2], None, True))
-    return sorted(out, key=str)
+    # the current flag is defined by the interval: open exactly when valid_to is NULL
+    return sorted(((e, d, j, f, t, t is None) for e, d, j, f, t, _ in out), key=str)
 
 
 def test_history_matches_brute_force(spark, odd_dir):
