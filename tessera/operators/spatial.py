@@ -212,7 +212,8 @@ def with_ring_id(r: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, size: float, same_side: bool = False) -> DataFrame:
-    """Distinct ``(l_id, r_id)`` ring pairs whose bounding boxes overlap."""
+    """Distinct ``(l_id, r_id)`` ring pairs whose bounding boxes overlap
+    (for a self-join, each unordered pair once)."""
     lc, rc = _cells(left, size, "l"), _cells(right, size, "r")
     j = lc.join(rc, ["cx", "cy"])
     ox = F.greatest("l_min_lon", "r_min_lon")
@@ -221,7 +222,8 @@ def candidate_pairs(left: DataFrame, right: DataFrame, size: float, same_side: b
     home = (F.floor(ox / size) == F.col("cx")) & (F.floor(oy / size) == F.col("cy"))
     cond = overlap & home
     if same_side:
-        cond = cond & (F.col("l_id") != F.col("r_id"))
+        # a self-join needs each unordered pair once, and never a ring with itself
+        cond = cond & (F.col("l_id") < F.col("r_id"))
     return j.where(cond).select("l_id", "r_id")
 
 
