@@ -208,7 +208,9 @@ def _cells(r: DataFrame, size: float, side: str) -> DataFrame:
 
 
 def with_ring_id(r: DataFrame) -> DataFrame:
-    return r.withColumn("ring_id", F.xxhash64(*RING_KEY))
+    """Add a unique ``ring_id``.  The ids depend on the partitioning, so store
+    the result (as the shape jobs do) before reading it more than once."""
+    return r.withColumn("ring_id", F.monotonically_increasing_id())
 
 
 def candidate_pairs(left: DataFrame, right: DataFrame, size: float, same_side: bool = False) -> DataFrame:
