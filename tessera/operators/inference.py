@@ -83,15 +83,20 @@ def answer_distinct(
     attempts: int = 3,
     backoff: float = 0.0,
     store: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per distinct input tuple of ``inputs`` with ``answer`` and ``error``.
 
-    All columns of ``inputs`` are passed to the model, in order.
+    All columns of ``inputs`` are passed to the model, in order.  Model calls
+    cost far more than their bytes suggest, so the distinct inputs are spread
+    over ``partitions`` tasks (default: twice the cluster's parallelism)
+    instead of letting adaptive coalescing pack them into a few.
     """
     from tessera.session import materialize
 
     cols = inputs.columns
-    distinct = inputs.distinct()
+    n = partitions or 2 * inputs.sparkSession.sparkContext.defaultParallelism
+    distinct = inputs.distinct().repartition(n)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in distinct.schema.fields)
     answered = distinct.mapInPandas(
         _answer_partitions(factory, len(cols), chunk, attempts, backoff),
