@@ -221,3 +221,54 @@ def publish_pages(docs: DataFrame, target: str, template: str = PAGE_TEMPLATE) -
 
 def publish_markdown_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(pages(read_table(spark, tables_dir, "markdown_files")), spark, "pages")
+
+
+def export_pages(pages_df: DataFrame, folder: str) -> None:
+    """Write each page's HTML as a text file under ``folder/name=<name>/``,
+    one folder per document, for serving as static files.
+
+    The text writer ends every record with a line feed, so one trailing line
+    feed is taken off first: a page ending in a line feed is copied exactly.
+    """
+    body = F.regexp_replace("html", r"\n$", "")
+    pages_df.select("name", body.alias("html")).write.mode("overwrite").partitionBy("name").text(folder)
+
+
+# --------------------------------------------------------------------------
+# Outline of rendered pages
+
+# Markup that is not page text: scripts, styles and comments.
+NON_TEXT = r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->"
+# An h1 to h5 element and its inner markup.
+HTML_HEADING = r"(?is)<h([1-5])(?:\s[^>]*)?>(.*?)</h\1\s*>"
+
+
+def html_text(c: Column) -> Column:
+    """Inner markup to text: tags removed, the basic entities decoded
+    (ampersand last, so ``&amp;lt;`` stays ``&lt;``), spaces trimmed."""
+    t = F.regexp_replace(c, r"<[^>]*>", "")
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")):
+        t = F.replace(t, F.lit(ent), F.lit(ch))
+    return F.trim(t)
+
+
+def html_outline(pages_df: DataFrame, key: str = "name", html: str = "html") -> DataFrame:
+    """Headings h1 to h5 of each page in document order, with level and text."""
+    cleaned = F.regexp_replace(F.col(html), NON_TEXT, "")
+    found = F.arrays_zip(
+        F.regexp_extract_all(cleaned, F.lit(HTML_HEADING), 1).alias("level"),
+        F.regexp_extract_all(cleaned, F.lit(HTML_HEADING), 2).alias("inner"),
+    )
+    ex = pages_df.select(key, F.posexplode(found).alias("position", "h"))
+    return ex.select(
+        key,
+        F.col("position").cast("int").alias("position"),
+        F.col("h.level").cast("int").alias("level"),
+        html_text(F.col("h.inner")).alias("heading"),
+    )
+
+
+def page_outline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outline of every raw web page in the ``pages`` table."""
+    return html_outline(read_table(spark, tables_dir, "pages"), key="page_id")
+

@@ -97,3 +97,56 @@ def test_one_line_document(spark):
     r = D.markdown_titles(df).first()
     assert (r.title, r.body) == ("# Only", "")
     assert D.code_blocks(df).count() == 0
+
+
+def _outline_with_html_parser(html):
+    """Headings h1-h5 in order using the standard library's HTML parser."""
+    from html.parser import HTMLParser
+
+    class P(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=True)
+            self.out, self.level, self.buf, self.skip = [], None, [], 0
+
+        def handle_starttag(self, tag, attrs):
+            if tag in ("script", "style"):
+                self.skip += 1
+            elif tag in ("h1", "h2", "h3", "h4", "h5") and self.level is None:
+                self.level, self.buf = int(tag[1]), []
+
+        def handle_endtag(self, tag):
+            if tag in ("script", "style"):
+                self.skip -= 1
+            elif self.level is not None and tag == f"h{self.level}":
+                self.out.append((self.level, "".join(self.buf).strip(" \t\n\r")))
+                self.level = None
+
+        def handle_data(self, data):
+            if self.level is not None and not self.skip:
+                self.buf.append(data)
+
+    p = P()
+    p.feed(html)
+    return p.out
+
+
+def test_page_outline_matches_html_parser(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    got = {}
+    for r in D.html_outline(pages, key="page_id").collect():
+        got.setdefault(r.page_id, []).append((r.position, r.level, r.heading))
+    for r in pages.collect():
+        want = [(i, lvl, h) for i, (lvl, h) in enumerate(_outline_with_html_parser(r.html))]
+        assert sorted(got.get(r.page_id, [])) == want
+
+
+def test_rendered_page_outline_and_export(spark, tmp_path):
+    # made-up document for the test
+    df = spark.createDataFrame([("a/b.md", "# T & U\n## Part 2 & more\n\ntext\n\n<!-- ## no -->\n")], "name string, text string")
+    page = D.pages(df)
+    heads = [(r.level, r.heading) for r in D.html_outline(page).orderBy("position").collect()]
+    assert heads == [(1, "T & U"), (2, "Part 2 & more")]
+    out = str(tmp_path / "site")
+    D.export_pages(page, out)
+    back = spark.read.text(out, wholetext=True).collect()
+    assert len(back) == 1 and back[0].name == "a/b.md" and back[0].value == page.first().html
