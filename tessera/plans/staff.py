@@ -84,33 +84,21 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 def employee_current_snapshot(employees: DataFrame, updates: DataFrame) -> DataFrame:
     """Current row of every employee present after applying all changes.
 
-    Baseline rows and cleaned changes are unioned and examined in one window
-    per employee: an employee without changes keeps its baseline rows, one
-    with changes keeps only its latest change, unless that is a ``DELETE``.
-    The change log therefore crosses a single shuffle after deduplication,
-    and nothing is computed twice.
+    The latest change per employee is found by a partial aggregation
+    (``max_by``), so even an employee holding a large share of the log is
+    reduced map-side to one row per task.  That one row is unioned with the
+    baseline rows and a window per employee, over groups of a few rows,
+    keeps the baseline where there is no change, otherwise the latest
+    change unless it is a ``DELETE``.  The log is read and aggregated once.
     """
     base = employees.select(*STAFF_COLUMNS).distinct().select(
-        *STAFF_COLUMNS,
-        F.lit(0).alias("_kind"),
-        F.lit("BASE").alias("op"),
-        F.lit(None).cast("long").alias("seq"),
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("long").alias("change_id"),
-    )
-    changes = clean_changes(updates).select(
-        *STAFF_COLUMNS, F.lit(1).alias("_kind"), "op", "seq", "changed_at", "change_id"
-    )
-    w = Window.partitionBy("employee_id").orderBy(
-        F.col("_kind").desc(), F.col("seq").desc(), F.col("changed_at").desc(), F.col("change_id").desc()
-    )
-    ranked = base.unionByName(changes).select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.max("_kind").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_changed"),
+        *STAFF_COLUMNS, F.lit(0).alias("_kind"), F.lit("BASE").alias("op")
     )
-    keep = (F.col("_changed") == 0) | ((F.col("_rn") == 1) & (F.col("op") != "DELETE"))
-    return ranked.where(keep).select(*STAFF_COLUMNS)
+    last = latest_changes(clean_changes(updates)).select(*STAFF_COLUMNS, F.lit(1).alias("_kind"), "op")
+    whole = Window.partitionBy("employee_id")
+    marked = base.unionByName(last).withColumn("_changed", F.max("_kind").over(whole))
+    keep = (F.col("_changed") == 0) | ((F.col("_kind") == 1) & (F.col("op") != "DELETE"))
+    return marked.where(keep).select(*STAFF_COLUMNS)
 
 
 def employee_current_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
