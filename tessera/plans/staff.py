@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators.changes import keyed_changes, multiset_changes
+from tessera.operators.ordered import min_before_by_key, next_by_key, previous_by_key
 from tessera.session import materialize, new_table_path, read_table
 
 STAFF_COLUMNS = ["employee_id", "first_name", "last_name", "email", "country", "dept", "title", "job_title"]
@@ -165,7 +166,8 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
     employee present with its after-image, or absent after a ``DELETE``.  An
     event opens a version when the employee was absent before it, or its
     tracked values differ; a version ends at the next opening or deleting
-    event.  Windows are per employee, so no global ordering is needed.
+    event.  The previous and next events come from ordered scans that stay
+    parallel even when one employee holds a large share of the log.
     """
     base = employees.select("employee_id", *TRACKED).distinct().select(
         "employee_id",
@@ -176,7 +178,7 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
         *TRACKED,
     )
     ch = clean_changes(updates).select("employee_id", "seq", "op", "changed_at", "change_id", *TRACKED)
-    ev = base.unionByName(ch)
+    ev = base.unionByName(ch).withColumn("_present", F.col("op") != "DELETE")
     order = [
         F.col("seq").asc_nulls_first(),
         F.col("changed_at").asc_nulls_first(),
@@ -184,26 +186,19 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
         F.col("dept").asc_nulls_first(),
         F.col("job_title").asc_nulls_first(),
     ]
-    w = Window.partitionBy("employee_id").orderBy(*order)
-    present = F.col("op") != "DELETE"
-    prev_present = F.lag(present).over(w)
-    ev = ev.select(
-        "*",
-        F.coalesce(prev_present, F.lit(False)).alias("_prev_present"),
-        F.lag("dept").over(w).alias("_pd"),
-        F.lag("job_title").over(w).alias("_pj"),
-    )
-    differs = ~(F.col("dept").eqNullSafe(F.col("_pd")) & F.col("job_title").eqNullSafe(F.col("_pj")))
-    opens = present & (~F.col("_prev_present") | differs)
-    closes = ~present & F.col("_prev_present")
-    bounds = ev.where(opens | closes).select("*", opens.alias("_opens"))
-    versions = bounds.select("*", F.lead("changed_at").over(w).alias("valid_to"))
+    ev = previous_by_key(ev, "employee_id", order, ["_present", *TRACKED], prefix="_p_")
+    prev_present = F.coalesce(F.col("_p__present"), F.lit(False))
+    differs = ~(F.col("dept").eqNullSafe(F.col("_p_dept")) & F.col("job_title").eqNullSafe(F.col("_p_job_title")))
+    opens = F.col("_present") & (~prev_present | differs)
+    closes = ~F.col("_present") & prev_present
+    bounds = ev.where(opens | closes).select("employee_id", "seq", "changed_at", "change_id", *TRACKED, opens.alias("_opens"))
+    versions = next_by_key(bounds, "employee_id", order, ["changed_at"], prefix="_n_")
     return versions.where("_opens").select(
         "employee_id",
         *TRACKED,
         F.col("changed_at").alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.col("_n_changed_at").alias("valid_to"),
+        F.col("_n_changed_at").isNull().alias("is_current"),
     )
 
 
@@ -235,21 +230,28 @@ FROM employees
 def change_log_clean(updates: DataFrame) -> DataFrame:
     """One row per change from its earliest delivery, with ``op`` upper-cased,
     the number of extra deliveries, and whether a later change of the same
-    employee arrived before it."""
+    employee arrived before it.
+
+    "Later change arrived earlier" needs, per employee and ``seq``, the
+    earliest arrival among strictly higher ``seq`` values: changes are first
+    reduced to one minimum per ``(employee, seq)``, then a running minimum
+    in descending ``seq`` order supplies it, without one task per employee.
+    """
     first = updates.groupBy("change_id").agg(
         F.min_by(F.struct("employee_id", "seq", "op", "changed_at", "arrived_at"), "arrived_at").alias("_f"),
         (F.count(F.lit(1)) - 1).alias("resent"),
     ).select("change_id", "_f.*", "resent")
-    later = Window.partitionBy("employee_id").orderBy("seq").rangeBetween(1, Window.unboundedFollowing)
-    earliest_later = F.min("arrived_at").over(later)
-    return first.select(
+    per_seq = first.where(F.col("seq").isNotNull()).groupBy("employee_id", "seq").agg(F.min("arrived_at").alias("_a"))
+    later = min_before_by_key(per_seq, "employee_id", [F.col("seq").desc()], "_a", "_later_min").drop("_a")
+    j = first.join(later, ["employee_id", "seq"], "left")
+    return j.select(
         "change_id",
         "employee_id",
         "seq",
         F.upper("op").alias("op"),
         "changed_at",
         "arrived_at",
-        F.coalesce(earliest_later < F.col("arrived_at"), F.lit(False)).alias("is_late"),
+        F.coalesce(F.col("_later_min") < F.col("arrived_at"), F.lit(False)).alias("is_late"),
         F.col("resent").cast("long").alias("resent"),
     )
 
