@@ -8,6 +8,10 @@ over many partitions; each row learns its partition id and position from
 ids stay fixed).  Windows then run per ``(partition, key)``, groups no
 larger than a partition, and the value that crosses a partition boundary
 comes from a table with one row per partition, which is broadcast.
+
+That path costs a range sort and a checkpoint, so it is taken only when it
+is needed: one partial aggregation first finds the largest key group, and
+while no key holds more than ``hot_rows`` rows a plain per-key window runs.
 """
 
 from __future__ import annotations
@@ -16,6 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33
+HOT_ROWS = 1_000_000
+
+
+def has_hot_key(df: DataFrame, key: str, hot_rows: int | None = None) -> bool:
+    """Whether some key holds more than ``hot_rows`` rows (default
+    :data:`HOT_ROWS`), found with one aggregate."""
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    biggest = df.groupBy(key).count().agg(F.max("count")).first()[0]
+    return biggest is not None and biggest > hot_rows
 
 
 def _tagged(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
@@ -61,20 +74,40 @@ def _shifted(df: DataFrame, key: str, order: list[Column], cols: list[str], pref
     return out.drop("_mid", "_pid", "_pos", "_rn", "_other", *[f"_in_{c}" for c in cols])
 
 
-def previous_by_key(df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "prev_") -> DataFrame:
+def _shifted_small(df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str, step: int) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    shift = F.lag if step == 1 else F.lead
+    return df.select(
+        "*",
+        *[shift(c).over(w).alias(f"{prefix}{c}") for c in cols],
+        shift(F.lit(True)).over(w).isNotNull().alias(f"{prefix}exists"),
+    )
+
+
+def previous_by_key(
+    df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "prev_", hot_rows: int | None = None
+) -> DataFrame:
     """Add ``prefix + c`` = column ``c`` of the previous row with the same key
     under ``order`` (NULL for a key's first row), and ``prefix + 'exists'``.
 
     ``order`` must make rows of a key totally ordered."""
-    return _shifted(df, key, order, cols, prefix, 1)
+    if has_hot_key(df, key, hot_rows):
+        return _shifted(df, key, order, cols, prefix, 1)
+    return _shifted_small(df, key, order, cols, prefix, 1)
 
 
-def next_by_key(df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "next_") -> DataFrame:
+def next_by_key(
+    df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "next_", hot_rows: int | None = None
+) -> DataFrame:
     """Like :func:`previous_by_key` for the following row."""
-    return _shifted(df, key, order, cols, prefix, -1)
+    if has_hot_key(df, key, hot_rows):
+        return _shifted(df, key, order, cols, prefix, -1)
+    return _shifted_small(df, key, order, cols, prefix, -1)
 
 
-def min_before_by_key(df: DataFrame, key: str, order: list[Column], value: str, out: str) -> DataFrame:
+def min_before_by_key(
+    df: DataFrame, key: str, order: list[Column], value: str, out: str, hot_rows: int | None = None
+) -> DataFrame:
     """Add ``out`` = the minimum of ``value`` over the earlier rows of the same
     key under ``order`` (NULL for a key's first row).
 
@@ -83,6 +116,9 @@ def min_before_by_key(df: DataFrame, key: str, order: list[Column], value: str,
     their last key, so its carried minimum is the smallest last-key minimum
     of those partitions: one row per partition, joined on the key.
     """
+    if not has_hot_key(df, key, hot_rows):
+        w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.min(value).over(w))
     t = _tagged(df, key, order)
     w = Window.partitionBy("_pid", key).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     inner = t.withColumn("_run", F.min(value).over(w))

@@ -100,3 +100,21 @@ def test_history_small_story(spark):
         ],
         key=str,
     )
+
+
+@pytest.fixture
+def every_key_hot(monkeypatch):
+    from tessera.operators import ordered
+
+    monkeypatch.setattr(ordered, "HOT_ROWS", 0)
+
+
+def test_history_on_the_hot_key_path(spark, odd_dir, every_key_hot):
+    test_history_matches_brute_force(spark, odd_dir)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_change_log_on_the_hot_key_path(spark, request, which, every_key_hot):
+    d = request.getfixturevalue(which)
+    assert_same_as_sql(S.change_log_clean_job(spark, d), d, S.CHANGE_LOG_CLEAN_SQL)
+
