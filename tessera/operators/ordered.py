@@ -85,22 +85,35 @@ def _shifted_small(df: DataFrame, key: str, order: list[Column], cols: list[str]
 
 
 def previous_by_key(
-    df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "prev_", hot_rows: int | None = None
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    cols: list[str],
+    prefix: str = "prev_",
+    hot_rows: int | None = None,
+    hot: bool | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` = column ``c`` of the previous row with the same key
     under ``order`` (NULL for a key's first row), and ``prefix + 'exists'``.
 
-    ``order`` must make rows of a key totally ordered."""
-    if has_hot_key(df, key, hot_rows):
+    ``order`` must make rows of a key totally ordered.  ``hot`` skips the
+    key-size check when the caller already knows the answer."""
+    if has_hot_key(df, key, hot_rows) if hot is None else hot:
         return _shifted(df, key, order, cols, prefix, 1)
     return _shifted_small(df, key, order, cols, prefix, 1)
 
 
 def next_by_key(
-    df: DataFrame, key: str, order: list[Column], cols: list[str], prefix: str = "next_", hot_rows: int | None = None
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    cols: list[str],
+    prefix: str = "next_",
+    hot_rows: int | None = None,
+    hot: bool | None = None,
 ) -> DataFrame:
     """Like :func:`previous_by_key` for the following row."""
-    if has_hot_key(df, key, hot_rows):
+    if has_hot_key(df, key, hot_rows) if hot is None else hot:
         return _shifted(df, key, order, cols, prefix, -1)
     return _shifted_small(df, key, order, cols, prefix, -1)
 

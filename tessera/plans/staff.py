@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators.changes import keyed_changes, multiset_changes
-from tessera.operators.ordered import min_before_by_key, next_by_key, previous_by_key
+from tessera.operators.ordered import has_hot_key, min_before_by_key, next_by_key, previous_by_key
 from tessera.session import materialize, new_table_path, read_table
 
 STAFF_COLUMNS = ["employee_id", "first_name", "last_name", "email", "country", "dept", "title", "job_title"]
@@ -186,13 +186,14 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
         F.col("dept").asc_nulls_first(),
         F.col("job_title").asc_nulls_first(),
     ]
-    ev = previous_by_key(ev, "employee_id", order, ["_present", *TRACKED], prefix="_p_")
+    hot = has_hot_key(ch, "employee_id")
+    ev = previous_by_key(ev, "employee_id", order, ["_present", *TRACKED], prefix="_p_", hot=hot)
     prev_present = F.coalesce(F.col("_p__present"), F.lit(False))
     differs = ~(F.col("dept").eqNullSafe(F.col("_p_dept")) & F.col("job_title").eqNullSafe(F.col("_p_job_title")))
     opens = F.col("_present") & (~prev_present | differs)
     closes = ~F.col("_present") & prev_present
     bounds = ev.where(opens | closes).select("employee_id", "seq", "changed_at", "change_id", *TRACKED, opens.alias("_opens"))
-    versions = next_by_key(bounds, "employee_id", order, ["changed_at"], prefix="_n_")
+    versions = next_by_key(bounds, "employee_id", order, ["changed_at"], prefix="_n_", hot=hot)
     return versions.where("_opens").select(
         "employee_id",
         *TRACKED,
