@@ -273,40 +273,3 @@ def gnomonic(vertices: DataFrame, center: tuple[float, float, float]) -> DataFra
     x = ((px * e1[0] + py * e1[1] + pz * e1[2]) / dot).alias("longitude")
     y = ((px * e2[0] + py * e2[1] + pz * e2[2]) / dot).alias("latitude")
     return vertices.select(*[x if c == "longitude" else y if c == "latitude" else F.col(c) for c in vertices.columns])
-
-
-# --------------------------------------------------------------------------
-# Connected components
-
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(node, component)`` where component is the smallest node id reachable.
-
-    Each round has two DataFrame steps: every node takes the smallest label
-    among itself and its neighbours, then every node jumps to its label's
-    label (pointer jumping), which halves the remaining distance to the
-    smallest node instead of moving one hop per round.  Labels are
-    checkpointed to the shared folder each round so lineage stays short, and
-    rounds stop once no label changes.
-    """
-    from tessera.session import shared_dir
-
-    shared_dir(nodes.sparkSession)
-    und = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = und.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(F.min("label").alias("offer"))
-        hop = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("offer", "label")).alias("new")
-        )
-        parent = hop.select(F.col("node").alias("new"), F.col("new").alias("grand"))
-        jumped = hop.join(parent, "new", "left").select(
-            "node", "label", F.least("new", F.coalesce("grand", "new")).alias("new")
-        ).checkpoint()
-        moved = jumped.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = jumped.select("node", F.col("new").alias("label"))
-        if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import spatial as S
+from tessera.operators.components import connected_components
 from tessera.session import materialize, read_table
 
 REGION, DISTRICT = "region", "district"
@@ -127,7 +128,7 @@ def district_adjacency_components(vertices: DataFrame, cell: float | None = None
     met = S.meeting_rings(districts, districts, size, same_side=True)
     links = met.where(F.col("l_name") != F.col("r_name")).select(F.col("l_name").alias("a"), F.col("r_name").alias("b")).distinct()
     nodes = districts.select(F.col("shape_name").alias("node")).distinct()
-    comp = S.connected_components(nodes, links)
+    comp = connected_components(nodes, links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("district_name"), "component", "size")
 

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import spatial as S
+from tessera.operators.components import connected_components
 from tessera.plans import shapes as SH
 from tests.helpers import assert_same_as_sql
 
@@ -143,7 +144,7 @@ def test_touching_and_containment(spark):
 def test_components_chain(spark):
     nodes = spark.createDataFrame([(n,) for n in "abcdefg"], "node string")
     links = spark.createDataFrame([("g", "f"), ("f", "e"), ("e", "d"), ("b", "c")], "a string, b string")
-    got = {r.node: r.component for r in S.connected_components(nodes, links).collect()}
+    got = {r.node: r.component for r in connected_components(nodes, links).collect()}
     assert got == {"a": "a", "b": "b", "c": "b", "d": "d", "e": "d", "f": "d", "g": "d"}
 
 
