@@ -41,9 +41,8 @@ def _split_words(text: Column) -> Column:
 
 def repeated_words(words: Column, size: int = PHRASE_WORDS) -> Column:
     """How many words lie in a run of ``size`` words that the text holds more than once."""
-    phrases = F.transform(
-        F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda k: F.xxhash64(*[F.get(words, k + (j - 1)) for j in range(size)])
-    )
+    def phrases(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda k: F.xxhash64(*[F.get(words, k + (j - 1)) for j in range(size)]))
 
     def covered(hashes: Column) -> Column:
         # Sorted with their places, equal phrases stand side by side.
@@ -56,7 +55,7 @@ def repeated_words(words: Column, size: int = PHRASE_WORDS) -> Column:
             ),
         )
 
-    count = _let(phrases, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
+    count = _let(_let(words, phrases), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
     return F.when(F.size(words) > size, count).otherwise(F.lit(0)).cast("long")
 
 
@@ -125,7 +124,8 @@ def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float
         measured.drop("_words").join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
         .withColumn("lost_words", F.when(F.col("removed").isNull(), 0).otherwise(lost).cast("long"))
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.col("lost_words") <= max_lost * F.col("n_words")))
+        # one expression: a condition in parts would be moved below the join and measure texts twice
+        .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.col("lost_words") <= max_lost * F.col("n_words")))
         .drop("_doc_id", "_lines")
     )
 
