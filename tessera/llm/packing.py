@@ -30,6 +30,16 @@ REMEMBERED_WORDS = 400_000  # words per Python worker whose ids are kept
 
 # A word of plain letters with marks after it: its letters are one unit for the tokenizer.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s'\x80-\U0010ffff]*)").fullmatch
+# A comma or full stop right after a letter and before a space is a unit too.
+_LONE_MARK = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n]|\Z)")
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 class WordIds:
@@ -80,6 +90,9 @@ class WordIds:
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
             return self._whole(text)
+        if "<|" not in text and _is_latin(text):
+            # Fewer different words: in Latin-1 text, case and lone marks can be settled beforehand.
+            text = _LONE_MARK.sub(r" \1", text.lower())
         words = text.replace("\n", " ").split(" ")
         ids = list(map(self.words.get, words))
         if None in ids:
