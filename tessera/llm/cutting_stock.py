@@ -69,7 +69,12 @@ def _patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.
     wanted = demand + np.linspace(0, 1e-6, m)  # breaks ties between equal ratios
     use = inverse @ wanted
     pool = np.array(_greedy_patterns(sizes, demand, capacity), float)
+    before = np.inf
     for step in range(1, 40 * m + 100):
+        if step % 100 == 0:
+            if use.sum() > 0.999 * before:
+                break  # few pieces leave many equal plans to go through, none of them better
+            before = use.sum()
         prices = inverse.sum(axis=0)
         worth = pool @ prices
         pattern = pool[np.argmax(worth)]
