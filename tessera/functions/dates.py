@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted payment time layouts: date and time with a space or 'T', or a bare date.
-PAYMENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+PAYMENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c) -> Column:
@@ -79,7 +79,7 @@ def normalize_country(c) -> Column:
 
 def japanese_era_date(s: Column) -> Column:
     """``E<n>.M.d`` with an era initial (S, H, R) to a date, else NULL."""
-    m = r"^([SHR])([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})$"
+    m = r"^([SHR])([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{1,2})\z"
     era = F.regexp_extract(s, m, 1)
     base = F.lit(None).cast("int")
     for initial, year in ERA_BASE_YEARS.items():

@@ -209,13 +209,16 @@ GROUP BY q.role_name, r.object_id
 )
 
 
-def object_distinct_users_approx(access: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per object: HyperLogLog estimate of the distinct users reading it."""
+def object_distinct_users_approx(access: DataFrame, precision: int = 14) -> DataFrame:
+    """Per object: estimate of the distinct users reading it, near exact for small counts.
+
+    The sketch has ``2 ** precision`` buckets.
+    """
     return (
         object_reads(access)
         .where(F.col("object_id").isNotNull())
         .groupBy("object_id")
-        .agg(F.approx_count_distinct("user_name", rsd).cast("double").alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", precision)).cast("double").alias("approx_users"))
     )
 
 

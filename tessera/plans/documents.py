@@ -102,7 +102,7 @@ def code_block_language_counts_job(spark: SparkSession, tables_dir: str) -> Data
     return code_block_language_counts(read_table(spark, tables_dir, "markdown_files"))
 
 
-HEADING = r"^(#{1,5}) (.+)$"
+HEADING = r"(?s)^(#{1,5}) (.+?)\r?\z"
 
 
 def outline(docs: DataFrame) -> DataFrame:

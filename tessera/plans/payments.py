@@ -313,14 +313,14 @@ def payment_amount_quantiles_approx_job(spark: SparkSession, tables_dir: str) ->
     return payment_amount_quantiles_approx(read_table(spark, tables_dir, "payments"))
 
 
-def weekly_distinct_payers_approx(payments: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per week: HyperLogLog estimate of distinct paying customers."""
+def weekly_distinct_payers_approx(payments: DataFrame, precision: int = 16) -> DataFrame:
+    """Per week: estimate of distinct paying customers from a sketch of ``2 ** precision`` buckets."""
     t = F.col("payment_time")
     return (
         parsed_payments(payments)
         .where(t.isNotNull())
         .groupBy(week_ending_monday(F.to_date(t)).alias("week"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_payers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).cast("double").alias("approx_payers"))
     )
 
 

@@ -82,6 +82,14 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     )
 
 
+def baseline_rows(employees: DataFrame) -> DataFrame:
+    """One row per employee: the first by the other columns in turn, NULLs last."""
+    others = [c for c in STAFF_COLUMNS if c != "employee_id"]
+    ranked = F.struct(*[x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    first = employees.groupBy("employee_id").agg(F.min(ranked).alias("_first"))
+    return first.select(*[F.col(c) if c == "employee_id" else F.col(f"_first.{c}") for c in STAFF_COLUMNS])
+
+
 def employee_current_snapshot(employees: DataFrame, updates: DataFrame) -> DataFrame:
     """Current row of every employee present after applying all changes.
 
@@ -92,7 +100,7 @@ def employee_current_snapshot(employees: DataFrame, updates: DataFrame) -> DataF
     keeps the baseline where there is no change, otherwise the latest
     change unless it is a ``DELETE``.  The log is read and aggregated once.
     """
-    base = employees.select(*STAFF_COLUMNS).distinct().select(
+    base = baseline_rows(employees).select(
         *STAFF_COLUMNS, F.lit(0).alias("_kind"), F.lit("BASE").alias("op")
     )
     last = latest_changes(clean_changes(updates)).select(*STAFF_COLUMNS, F.lit(1).alias("_kind"), "op")
@@ -109,7 +117,11 @@ def employee_current_snapshot_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 _CURRENT_SQL = """
-WITH base AS (SELECT DISTINCT * FROM employees),
+WITH base AS (
+  SELECT DISTINCT ON (employee_id) employee_id, first_name, last_name, email, country, dept, title, job_title FROM employees
+  ORDER BY employee_id, first_name NULLS LAST, last_name NULLS LAST, email NULLS LAST, country NULLS LAST,
+           dept NULLS LAST, title NULLS LAST, job_title NULLS LAST
+),
 ch AS (SELECT DISTINCT ON (change_id) * FROM employee_updates ORDER BY change_id, arrived_at, employee_id, seq),
 last AS (
   SELECT * FROM (
@@ -130,7 +142,7 @@ EMPLOYEE_CURRENT_SNAPSHOT_SQL = _CURRENT_SQL + "SELECT * FROM cur"
 def tracked_changes(employees: DataFrame, updates: DataFrame) -> DataFrame:
     """Net changes to ``employee_id, dept, job_title`` between the snapshot
     and the state after all changes."""
-    before = employees.select("employee_id", *TRACKED).distinct()
+    before = baseline_rows(employees).select("employee_id", *TRACKED)
     after = employee_current_snapshot(employees, updates).select("employee_id", *TRACKED)
     return keyed_changes(before, after, "employee_id", TRACKED)
 
@@ -142,7 +154,7 @@ def tracked_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRACKED_CHANGES_SQL = (
     _CURRENT_SQL
     + """
-, b AS (SELECT DISTINCT employee_id, dept, job_title FROM employees),
+, b AS (SELECT employee_id, dept, job_title FROM base),
 a AS (SELECT employee_id, dept, job_title FROM cur),
 j AS (
   SELECT coalesce(b.employee_id, a.employee_id) AS employee_id,
@@ -169,7 +181,7 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
     event.  The previous and next events come from ordered scans that stay
     parallel even when one employee holds a large share of the log.
     """
-    base = employees.select("employee_id", *TRACKED).distinct().select(
+    base = baseline_rows(employees).select(
         "employee_id",
         F.lit(None).cast("long").alias("seq"),
         F.lit("BASE").alias("op"),

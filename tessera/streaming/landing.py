@@ -2,8 +2,8 @@
 
 The stream's unit is a file's lines (one Parquet file of line rows per
 landed file).  Each micro-batch is parsed, validated and typed exactly like
-the batch load; files whose name is in the loaded-files table are skipped,
-then the loaded rows, the quarantined lines and the batch's file names are
+the batch load; lines that are in the table of lines taken are skipped, then
+the loaded rows, the quarantined lines and the batch's line numbers are
 written under the batch id, so a replayed batch replaces its own output and
 a restart loads nothing twice.
 """
@@ -20,12 +20,12 @@ from tessera.streaming.common import file_stream, run_until_caught_up
 def _loader(spark: SparkSession, target: str, quarantine: str, files: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = L.under(batch, L.PEOPLE_PREFIX)
-        seen = spark.read.parquet(files).where(F.col("batch_id") != batch_id).select("file_name")
-        lines = lines.join(seen, "file_name", "left_anti")
+        seen = spark.read.parquet(files).where(F.col("batch_id") != batch_id).select("file_name", "line_number")
+        lines = lines.join(seen, ["file_name", "line_number"], "left_anti")
         classified = L.classify_people(lines).persist()
         L.loaded(classified).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         L.rejected(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        classified.select("file_name").distinct().write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")
+        lines.select("file_name", "line_number").distinct().write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")
         classified.unpersist()
 
     return load
@@ -43,12 +43,11 @@ def run_autoload(
 ) -> None:
     """Load every landed file in ``source`` that no earlier run loaded.
 
-    ``files`` is the durable list of loaded file names; a file name found
-    there is never loaded again, even if the file lands a second time.  All
-    lines of one landed file must reach the same micro-batch, so a
-    ``files_per_batch`` limit must not split the Parquet files holding them.
+    ``files`` is the durable list of lines taken, by file name and number; a
+    line found there is never loaded again, even if its file lands a second
+    time.  A file whose lines reach several micro-batches is loaded whole.
     """
-    spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{files}/batch_id=-1")
+    spark.createDataFrame([], "file_name string, line_number long").write.mode("ignore").parquet(f"{files}/batch_id=-1")
     q = (
         file_stream(spark, source, schema, files_per_batch)
         .writeStream.foreachBatch(_loader(spark, target, quarantine, files))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tessera.plans.staff import baseline_rows
 from tessera.streaming.common import file_stream, run_until_caught_up
 
 TRACKED = ["dept", "job_title"]
@@ -77,7 +78,7 @@ def run_tracked_changes(
 ) -> None:
     """Apply every change file in ``source`` not yet seen, appending the net
     tracked changes of each batch to the feed table at ``feed``."""
-    base = baseline.select(
+    base = baseline_rows(baseline).select(
         "employee_id",
         F.lit(True).alias("_base_present"),
         F.col("dept").alias("_base_dept"),
@@ -105,7 +106,7 @@ def current_tracked(spark: SparkSession, baseline: DataFrame, feed: str) -> Data
     last = f.groupBy("employee_id").agg(F.max(order).alias("_k"))
     latest = f.join(last, (f["employee_id"] == last["employee_id"]) & (order == last["_k"])).drop(last["employee_id"])
     inserted = latest.where(F.col("action") == "INSERT").select("employee_id", *TRACKED)
-    base = baseline.distinct().select("employee_id", *TRACKED)
+    base = baseline_rows(baseline).select("employee_id", *TRACKED)
     untouched = base.join(f.select("employee_id").distinct(), "employee_id", "left_anti")
     return untouched.unionByName(inserted)
 

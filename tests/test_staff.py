@@ -69,7 +69,10 @@ def _history_brute_force(base_rows, changes):
 def test_history_matches_brute_force(spark, odd_dir):
     emp = spark.read.parquet(f"{odd_dir}/employees.parquet")
     upd = spark.read.parquet(f"{odd_dir}/employee_updates.parquet")
-    base = {(r.employee_id, r.dept, r.job_title) for r in emp.collect()}
+    first = {}  # one baseline row for each employee: the first by the other columns, None last
+    for r in sorted(emp.select(*S.STAFF_COLUMNS).collect(), key=lambda r: [(x is None, x or "") for x in r[1:]]):
+        first.setdefault(r.employee_id, (r.employee_id, r.dept, r.job_title))
+    base = set(first.values())
     ch = [(r.change_id, r.employee_id, r.seq, r.op, r.changed_at, r.dept, r.job_title, r.arrived_at) for r in upd.collect()]
     got = sorted(map(tuple, S.tracked_column_history(emp, upd).collect()), key=str)
     assert got == _history_brute_force(base, ch)
