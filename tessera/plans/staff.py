@@ -83,11 +83,11 @@ def latest_changes(updates: DataFrame) -> DataFrame:
 
 
 def baseline_rows(employees: DataFrame) -> DataFrame:
-    """One row per employee: the first by the other columns in turn, NULLs last."""
-    others = [c for c in STAFF_COLUMNS if c != "employee_id"]
+    """One row per employee: the first by the other staff columns in turn, NULLs last."""
+    others = [c for c in STAFF_COLUMNS[1:] if c in employees.columns]
     ranked = F.struct(*[x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
     first = employees.groupBy("employee_id").agg(F.min(ranked).alias("_first"))
-    return first.select(*[F.col(c) if c == "employee_id" else F.col(f"_first.{c}") for c in STAFF_COLUMNS])
+    return first.select("employee_id", *[F.col(f"_first.{c}") for c in others])
 
 
 def employee_current_snapshot(employees: DataFrame, updates: DataFrame) -> DataFrame:
