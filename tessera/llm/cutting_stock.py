@@ -24,6 +24,11 @@ def size_class(lengths, capacity: int):
     return np.minimum(-(-lengths // step) * step, capacity)
 
 
+def _times(matrix: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The matrix product without BLAS, whose threads can lock up in a process that has forked, as starting Spark does."""
+    return np.einsum("ij,j...->i...", matrix, other)
+
+
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """How often to take each size so that the total price is highest within the capacity."""
     worth = np.zeros(capacity + 1)
@@ -67,7 +72,7 @@ def _patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1 / np.diag(basis))
     wanted = demand + np.linspace(0, 1e-6, m)  # breaks ties between equal ratios
-    use = inverse @ wanted
+    use = _times(inverse, wanted)
     pool = np.array(_greedy_patterns(sizes, demand, capacity), float)
     before = np.inf
     for step in range(1, 40 * m + 100):
@@ -76,24 +81,23 @@ def _patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.
                 break  # few pieces leave many equal plans to go through, none of them better
             before = use.sum()
         prices = inverse.sum(axis=0)
-        worth = pool @ prices
+        worth = _times(pool, prices)
         pattern = pool[np.argmax(worth)]
         if worth.max() <= GOOD_ENOUGH:
             pattern = _best_pattern(sizes, prices, capacity).astype(float)
             if pattern @ prices <= GOOD_ENOUGH:
                 break
             pool = np.vstack([pool, pattern])
-        change = inverse @ pattern
+        change = _times(inverse, pattern)
         rising = np.flatnonzero(change > 1e-9)
         out = rising[np.argmin(use[rising] / change[rising])]
         basis[:, out] = pattern
-        if step % 100:
-            row = inverse[out] / change[out]
-            inverse -= np.outer(change, row)
-            inverse[out] = row
-        else:
-            inverse = np.linalg.inv(basis)
-        use = np.maximum(inverse @ wanted, 0)
+        row = inverse[out] / change[out]
+        inverse -= np.outer(change, row)
+        inverse[out] = row
+        if step % 100 == 0:  # one Newton step removes the rounding errors gathered so far
+            inverse = _times(inverse, 2 * np.eye(m) - _times(basis, inverse))
+        use = np.maximum(_times(inverse, wanted), 0)
     return basis.astype(np.int64), use
 
 
