@@ -85,11 +85,15 @@ def valid_rings(vertices: DataFrame) -> DataFrame:
 
 def coordinate_text(x: Column) -> Column:
     """Shortest decimal text reading back as the same double, plain notation,
-    whole numbers without a decimal point.  A double casts to a decimal
-    through its shortest text form, and decimals print without exponent."""
-    small = F.abs(x) < 1e8
-    d = F.when(small, x.cast("decimal(38,30)").cast("string")).otherwise(x.cast("decimal(38,10)").cast("string"))
-    return F.regexp_replace(F.regexp_replace(d, r"0+$", ""), r"\.$", "")
+    whole numbers without a decimal point.  Very small and large doubles print
+    as ``-1.25E-7``; their digits are moved to where the exponent puts them."""
+    text = F.regexp_replace(x.cast("string"), r"\.0(?=E|$)", "")
+    sign, whole, part, power = (F.regexp_extract(text, r"^(-?)(\d)\.?(\d*)E(-?\d+)$", k) for k in range(1, 5))
+    power = F.nullif(power, F.lit("")).cast("int")
+    rest = F.concat(F.substring(part, F.lit(1), power), F.lit("."), F.substring(part, power + 1, F.length(part)))
+    large = F.concat(sign, whole, F.when(F.length(part) > power, rest).otherwise(F.rpad(part, power, "0")))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, part)
+    return F.when(power < 0, small).when(power >= 0, large).when(x == 0, "0").otherwise(text)
 
 
 def wkt(r: DataFrame) -> DataFrame:

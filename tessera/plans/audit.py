@@ -257,3 +257,57 @@ def tag_value_variants(tags: DataFrame) -> DataFrame:
 def tag_value_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_value_variants(read_table(spark, tables_dir, "object_tags"))
 
+
+def object_access_review(tags: DataFrame, queries: DataFrame, access: DataFrame) -> DataFrame:
+    """One line per tagged object: its tags, the roles that read it, how often and when last.
+
+    Reads are counted per object and role set before they meet at the object,
+    so an object that most queries read does not gather them in one task.
+    """
+    tag = F.concat("tag_name", F.lit("="), "tag_value")
+    objects = tags.groupBy("object_id").agg(
+        F.min("object_name").alias("object_name"), F.array_join(F.array_sort(F.collect_set(tag)), ", ").alias("tags")
+    )
+    reads = (
+        object_reads(access)
+        .join(objects.select("object_id"), "object_id", "left_semi")
+        .groupBy("object_id", "query_id")
+        .agg(F.max("query_start_time").alias("read_at"))
+    )
+    roles = queries.groupBy("query_id").agg(F.array_sort(F.collect_set("role_name")).alias("roles"))
+    by_roles = reads.join(roles, "query_id", "left").groupBy("object_id", "roles").agg(
+        F.count(F.lit(1)).alias("queries"), F.max("read_at").alias("last_read")
+    )
+    every_role = F.array_sort(F.array_distinct(F.flatten(F.collect_set("roles"))))
+    usage = by_roles.groupBy("object_id").agg(
+        F.nullif(F.array_join(every_role, ", "), F.lit("")).alias("roles"),
+        F.sum("queries").alias("queries"),
+        F.max("last_read").alias("last_read"),
+    )
+    return objects.join(usage, "object_id", "left").select(
+        "object_id", "object_name", "tags", "roles", F.coalesce("queries", F.lit(0)).alias("queries"), "last_read"
+    )
+
+
+def object_access_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return object_access_review(
+        read_table(spark, tables_dir, "object_tags"),
+        read_table(spark, tables_dir, "query_history"),
+        read_table(spark, tables_dir, "access_history"),
+    )
+
+
+OBJECT_ACCESS_REVIEW_SQL = (
+    _READS_SQL
+    + """, objects AS (
+  SELECT object_id, min(object_name) AS object_name,
+         string_agg(DISTINCT tag_name || '=' || tag_value, ', ' ORDER BY tag_name || '=' || tag_value) AS tags
+  FROM object_tags GROUP BY object_id
+)
+SELECT o.object_id, any_value(o.object_name) AS object_name, any_value(o.tags) AS tags,
+       string_agg(DISTINCT q.role_name, ', ' ORDER BY q.role_name) AS roles,
+       count(DISTINCT r.query_id) AS queries, max(r.query_start_time) AS last_read
+FROM objects o LEFT JOIN reads r ON r.object_id = o.object_id LEFT JOIN query_history q ON q.query_id = r.query_id
+GROUP BY o.object_id
+"""
+)

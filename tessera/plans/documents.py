@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import materialize, read_table
+from tessera.operators.numbering import number_rows
+from tessera.session import materialize, new_table_path, read_table
 
 # A fenced block: three backticks, an ASCII-letter language (maybe empty), a
 # line feed, then the shortest run up to the next three backticks.
@@ -272,3 +273,42 @@ def page_outline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outline of every raw web page in the ``pages`` table."""
     return html_outline(read_table(spark, tables_dir, "pages"), key="page_id")
 
+
+# --------------------------------------------------------------------------
+# Home page
+
+
+def article_index(docs: DataFrame) -> DataFrame:
+    """Every article with its place in the home page list (latest first), title and link."""
+    blanks = F.lit(" \t\r")
+    title = F.btrim(F.regexp_replace(F.btrim("title", blanks), r"^#+", ""), blanks)
+    articles = split_title(docs).select("name", "modified_at", title.alias("title"))
+    ranked = number_rows(articles, [F.col("modified_at").desc(), F.col("name")], "position")
+    href = F.concat(F.lit("../html/"), F.regexp_replace("name", r"\.md\z", ""), F.lit(".html"))
+    return ranked.select("position", "name", "title", href.alias("href"))
+
+
+def write_home_page(index: DataFrame, folder: str) -> None:
+    """The list of links as HTML text; the part files in name order make up the page."""
+    link = F.concat(F.lit('<li><a href="'), html_escape(F.col("href")), F.lit('">'), html_escape(F.col("title")), F.lit("</a></li>"))
+    ends = index.sparkSession.createDataFrame(
+        [(0, '<!DOCTYPE html>\n<html lang="en">\n<head><meta charset="utf-8"><title>Articles</title></head>\n<body>\n<ol>'), (2**62, "</ol>\n</body>\n</html>")],
+        "position long, line string",
+    )
+    index.select("position", link.alias("line")).unionByName(ends).orderBy("position").select("line").write.text(folder)
+
+
+def article_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the home page and return its entries."""
+    index = materialize(article_index(read_table(spark, tables_dir, "markdown_files")), spark, "article_index")
+    write_home_page(index, new_table_path(spark, "home_page"))
+    return index
+
+
+ARTICLE_INDEX_SQL = f"""
+WITH titles AS ({MARKDOWN_TITLES_SQL})
+SELECT row_number() OVER (ORDER BY modified_at DESC, name) AS position, name,
+       trim(ltrim(trim(title, chr(32) || chr(9) || chr(13)), '#'), chr(32) || chr(9) || chr(13)) AS title,
+       '../html/' || CASE WHEN suffix(name, '.md') THEN left(name, length(name) - 3) ELSE name END || '.html' AS href
+FROM titles JOIN markdown_files USING (name)
+"""

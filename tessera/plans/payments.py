@@ -387,3 +387,42 @@ FROM clean WHERE t IS NOT NULL GROUP BY 1
 """
 )
 
+
+def payer_cohort_retention(payments: DataFrame) -> DataFrame:
+    """Per month of first payment, how many of its customers paid in each later month.
+
+    Payments are first reduced to one row per customer and month, so a
+    customer with very many payments is as light as any other.
+    """
+    month = F.trunc(F.to_date("payment_time"), "month")
+    active = parsed_payments(payments).where("payment_time IS NOT NULL").select("customer_id", month.alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    counts = active.withColumn("cohort_month", first).groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone of a cohort pays in its first month, which also has the largest count.
+    return counts.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("month_number"),
+        "customers",
+        F.max("customers").over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+    )
+
+
+def payer_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payer_cohort_retention(read_table(spark, tables_dir, "payments"))
+
+
+PAYER_COHORT_RETENTION_SQL = (
+    _CLEAN_SQL
+    + """, months AS (
+  SELECT customer_id, CAST(date_trunc('month', t) AS DATE) AS month FROM clean WHERE t IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
+)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS month_number,
+       count(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY ALL
+"""
+)

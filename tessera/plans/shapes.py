@@ -155,3 +155,51 @@ SELECT layer, shape_name, part, vertex_count, has_null, is_closed,
        (NOT has_null AND is_closed AND vertex_count >= 4) AS is_valid, min_lon, max_lon, min_lat, max_lat
 FROM c
 """
+
+
+def close_rings(vertices: DataFrame) -> DataFrame:
+    """District vertices with every open ring closed by repeating its first vertex.
+
+    Rings with a NULL coordinate or fewer than three vertices stay as they
+    are.  Only a ring's ends are gathered, never all of its vertices.
+    """
+    names = ["shape_name", "part"]
+    values = ["sequence_num", "longitude", "latitude"]
+    points = vertices.where(F.col("layer") == DISTRICT).select(*names, *values).distinct()
+    ends = points.groupBy(*names).agg(
+        F.min(F.struct(*values)).alias("first"),
+        F.max(F.struct(*values)).alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("longitude").isNull() | F.col("latitude").isNull()).alias("has_null"),
+    )
+    is_open = (F.col("first.longitude") != F.col("last.longitude")) | (F.col("first.latitude") != F.col("last.latitude"))
+    repaired = ends.where(~F.col("has_null") & (F.col("n") >= 3) & is_open)
+    added = repaired.select(*names, (F.col("last.sequence_num") + 1).alias("sequence_num"), "first.longitude", "first.latitude", F.lit(True).alias("repaired"))
+    marks = repaired.select(*names, F.lit(True).alias("repaired"))
+    kept = points.join(marks, names, "left").select(*names, *values, F.coalesce("repaired", F.lit(False)).alias("repaired"))
+    return kept.unionByName(added)
+
+
+def ring_close_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the closed rings, and beside them a list of those that were repaired."""
+    closed = materialize(close_rings(read_table(spark, tables_dir, "boundary_vertices")), spark, "closed_rings")
+    materialize(closed.where("repaired").select("shape_name", "part").distinct(), spark, "repaired_rings")
+    return closed
+
+
+RING_CLOSE_REPAIR_SQL = """
+WITH points AS (
+  SELECT DISTINCT shape_name, part, sequence_num, longitude, latitude FROM boundary_vertices WHERE layer = 'district'
+), places AS (
+  SELECT *, row_number() OVER (PARTITION BY shape_name, part ORDER BY sequence_num, longitude, latitude) AS k,
+         count(*) OVER (PARTITION BY shape_name, part) AS n,
+         count(longitude + latitude) OVER (PARTITION BY shape_name, part) AS known
+  FROM points
+), opened AS (
+  SELECT a.shape_name, a.part, b.sequence_num + 1 AS sequence_num, a.longitude, a.latitude
+  FROM places a JOIN places b ON a.shape_name = b.shape_name AND a.part = b.part AND a.k = 1 AND b.k = b.n
+  WHERE a.n >= 3 AND a.known = a.n AND (a.longitude <> b.longitude OR a.latitude <> b.latitude)
+)
+SELECT p.*, (shape_name, part) IN (SELECT (shape_name, part) FROM opened) AS repaired FROM points p
+UNION ALL SELECT *, true FROM opened
+"""

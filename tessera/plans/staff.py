@@ -171,15 +171,10 @@ FROM j WHERE in_a AND (NOT in_b OR bd IS DISTINCT FROM ad OR bj IS DISTINCT FROM
 )
 
 
-def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFrame:
-    """Versions of each employee's ``dept, job_title`` with validity intervals.
+def _events(employees: DataFrame, updates: DataFrame, order: list) -> tuple[DataFrame, bool]:
+    """The baseline rows and all changes, each with its employee's state before it (``_p_`` columns).
 
-    Each event (the baseline row, then changes in ``seq`` order) leaves the
-    employee present with its after-image, or absent after a ``DELETE``.  An
-    event opens a version when the employee was absent before it, or its
-    tracked values differ; a version ends at the next opening or deleting
-    event.  The previous and next events come from ordered scans that stay
-    parallel even when one employee holds a large share of the log.
+    Also tells whether some employee has too many changes for one task.
     """
     base = baseline_rows(employees).select(
         "employee_id",
@@ -191,15 +186,22 @@ def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFram
     )
     ch = clean_changes(updates).select("employee_id", "seq", "op", "changed_at", "change_id", *TRACKED)
     ev = base.unionByName(ch).withColumn("_present", F.col("op") != "DELETE")
-    order = [
-        F.col("seq").asc_nulls_first(),
-        F.col("changed_at").asc_nulls_first(),
-        F.col("change_id").asc_nulls_first(),
-        F.col("dept").asc_nulls_first(),
-        F.col("job_title").asc_nulls_first(),
-    ]
     hot = has_hot_key(ch, "employee_id")
-    ev = previous_by_key(ev, "employee_id", order, ["_present", *TRACKED], prefix="_p_", hot=hot)
+    return previous_by_key(ev, "employee_id", order, ["_present", *TRACKED], prefix="_p_", hot=hot), hot
+
+
+def tracked_column_history(employees: DataFrame, updates: DataFrame) -> DataFrame:
+    """Versions of each employee's ``dept, job_title`` with validity intervals.
+
+    Each event (the baseline row, then changes in ``seq`` order) leaves the
+    employee present with its after-image, or absent after a ``DELETE``.  An
+    event opens a version when the employee was absent before it, or its
+    tracked values differ; a version ends at the next opening or deleting
+    event.  The previous and next events come from ordered scans that stay
+    parallel even when one employee holds a large share of the log.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("seq", "changed_at", "change_id", *TRACKED)]
+    ev, hot = _events(employees, updates, order)
     prev_present = F.coalesce(F.col("_p__present"), F.lit(False))
     differs = ~(F.col("dept").eqNullSafe(F.col("_p_dept")) & F.col("job_title").eqNullSafe(F.col("_p_job_title")))
     opens = F.col("_present") & (~prev_present | differs)
@@ -313,3 +315,52 @@ SELECT employee_id, first_name, last_name, email, country, dept, title, job_titl
 FROM n, range(CAST(abs(d) AS BIGINT)) AS r(i)
 """
 )
+
+
+def department_movements(employees: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per day and department: who joined, departed, moved in or out, and the headcount after it.
+
+    Each change compares its employee just before and just after it.  A
+    missing department counts as a department of its own.  The baseline staff
+    are arrivals without a day, which open each department's running headcount.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("seq", "changed_at", "change_id", *TRACKED)]
+    ev, _ = _events(employees, updates, order)
+    before, after = F.coalesce("_p__present", F.lit(False)), F.col("_present")
+    stays = before & after & F.col("dept").eqNullSafe(F.col("_p_dept"))
+    arrival = F.when(after & ~stays, F.struct("dept", F.when(before, "moved_in").otherwise("joined").alias("kind")))
+    leaving = F.when(before & ~stays, F.struct(F.col("_p_dept").alias("dept"), F.when(after, "moved_out").otherwise("departed").alias("kind")))
+    moves = ev.select(F.to_date("changed_at").alias("day"), F.explode(F.array_compact(F.array(arrival, leaving))).alias("m"))
+    kinds = ["joined", "departed", "moved_in", "moved_out"]
+    daily = moves.groupBy("day", "m.dept").agg(*[F.count_if(F.col("m.kind") == k).alias(k) for k in kinds])
+    so_far = Window.partitionBy("dept").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    net = F.col("joined") + F.col("moved_in") - F.col("departed") - F.col("moved_out")
+    return daily.withColumn("headcount", F.sum(net).over(so_far)).where("day IS NOT NULL").select("day", "dept", *kinds, "headcount")
+
+
+def department_movements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return department_movements(read_table(spark, tables_dir, "employees"), read_table(spark, tables_dir, "employee_updates"))
+
+
+DEPARTMENT_MOVEMENTS_SQL = (
+    _CURRENT_SQL
+    + """, states AS (
+  SELECT employee_id, NULL AS day, dept, true AS present, -1 AS seq, NULL AS changed_at, NULL AS change_id FROM base
+  UNION ALL
+  SELECT employee_id, CAST(changed_at AS DATE), dept, upper(op) <> 'DELETE', seq, changed_at, change_id FROM ch
+), steps AS (
+  SELECT *, coalesce(lag(present) OVER w, false) AS was, lag(dept) OVER w AS old
+  FROM states WINDOW w AS (PARTITION BY employee_id ORDER BY seq, changed_at NULLS FIRST, change_id NULLS FIRST)
+), moves AS (
+  SELECT day, dept, CAST(NOT was AS INT) AS j, 0 AS d, CAST(was AS INT) AS i, 0 AS o
+  FROM steps WHERE present AND (NOT was OR dept IS DISTINCT FROM old)
+  UNION ALL
+  SELECT day, old, 0, CAST(NOT present AS INT), 0, CAST(present AS INT)
+  FROM steps WHERE was AND (NOT present OR dept IS DISTINCT FROM old)
+), daily AS (SELECT day, dept, sum(j) AS j, sum(d) AS d, sum(i) AS i, sum(o) AS o FROM moves GROUP BY day, dept),
+running AS (SELECT *, sum(j + i - d - o) OVER (PARTITION BY dept ORDER BY day NULLS FIRST) AS headcount FROM daily)
+SELECT day, dept, CAST(j AS BIGINT) AS joined, CAST(d AS BIGINT) AS departed, CAST(i AS BIGINT) AS moved_in,
+       CAST(o AS BIGINT) AS moved_out, CAST(headcount AS BIGINT) AS headcount
+FROM running WHERE day IS NOT NULL
+"""
+)

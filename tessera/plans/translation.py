@@ -5,7 +5,7 @@ back for a round-trip comparison, and fold accented characters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.inference import ModelFactory, answer_distinct, join_answers
@@ -15,7 +15,7 @@ FOLD_FROM = "éøüñåçł"
 FOLD_TO = "eounacl"
 
 
-def translation_fanout(requests: DataFrame) -> DataFrame:
+def translation_fanout(requests: DataFrame, *others: Column) -> DataFrame:
     """One row per request and distinct normalised target language."""
     codes = F.array_distinct(
         F.filter(F.transform("target_langs", lambda c: F.upper(F.trim(c))), lambda c: c.isNotNull() & (c != ""))
@@ -27,6 +27,7 @@ def translation_fanout(requests: DataFrame) -> DataFrame:
             F.lower(F.trim("source_lang")).alias("source_lang"),
             F.explode(codes).alias("language_code"),
             "text",
+            *others,
         )
     )
 
@@ -105,3 +106,35 @@ def text_translate_chars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 TEXT_TRANSLATE_CHARS_SQL = """
 SELECT request_id, translate(text, 'éøüñåçł', 'eounacl') AS folded_text FROM translation_requests
 """
+
+
+def translation_model_usage(requests: DataFrame) -> DataFrame:
+    """Per day and target language: translations requested, inputs sent for the first time, and their characters.
+
+    An input is a text with its source and target language.  It is sent once,
+    on the first day that asks for it.
+    """
+    day = F.to_date("requested_at")
+    given = ["text", "source_lang", "language_code"]
+    daily = translation_fanout(requests, day.alias("day")).groupBy(*given, "day").agg(F.count(F.lit(1)).alias("requests"))
+    new = F.col("day") == F.min("day").over(Window.partitionBy(*given))
+    return daily.withColumn("new", new).groupBy("day", "language_code").agg(
+        F.sum("requests").alias("requests"),
+        F.count_if("new").alias("new_inputs"),
+        F.sum(F.when(F.col("new"), F.length("text")).otherwise(0)).alias("new_characters"),
+    )
+
+
+def translation_model_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return translation_model_usage(read_table(spark, tables_dir, "translation_requests"))
+
+
+TRANSLATION_MODEL_USAGE_SQL = f"""
+WITH fanout AS ({TRANSLATION_FANOUT_SQL}),
+dated AS (SELECT f.*, CAST(r.requested_at AS DATE) AS day FROM fanout f JOIN translation_requests r USING (request_id)),
+firsts AS (SELECT text, source_lang, language_code, min(day) AS day FROM dated GROUP BY ALL),
+sent AS (SELECT day, language_code, count(*) AS n, sum(length(text)) AS characters FROM firsts GROUP BY ALL),
+asked AS (SELECT day, language_code, count(*) AS requests FROM dated GROUP BY ALL)
+SELECT day, language_code, requests, coalesce(n, 0) AS new_inputs, CAST(coalesce(characters, 0) AS BIGINT) AS new_characters
+FROM asked LEFT JOIN sent USING (day, language_code)
+"""

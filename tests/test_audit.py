@@ -9,6 +9,7 @@ ORACLES = [
     ("access_objects_flat_job", A.ACCESS_OBJECTS_FLAT_SQL),
     ("orphan_accesses_job", A.ORPHAN_ACCESSES_SQL),
     ("role_object_access_counts_job", A.ROLE_OBJECT_ACCESS_COUNTS_SQL),
+    ("object_access_review_job", A.OBJECT_ACCESS_REVIEW_SQL),
 ]
 
 
@@ -73,4 +74,3 @@ def test_tag_value_variants(spark):
     )
     got = [(r.tag_name, r.folded_value, r.spellings, [tuple(v) for v in r.variants]) for r in A.tag_value_variants(tags).collect()]
     assert got == [("PII", "confidential", 2, [("Confidential", 2), ("confidential ", 1)])]
-

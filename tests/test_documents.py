@@ -150,3 +150,16 @@ def test_rendered_page_outline_and_export(spark, tmp_path):
     D.export_pages(page, out)
     back = spark.read.text(out, wholetext=True).collect()
     assert len(back) == 1 and back[0].name == "a/b.md" and back[0].value == page.first().html
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_article_index_against_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_as_sql(D.article_index_job(spark, d), d, D.ARTICLE_INDEX_SQL)
+
+
+def test_home_page_lists_links_in_order(spark, tmp_path):
+    index = spark.createDataFrame([(2, "b", "B <x>", "../html/b.html"), (1, "a", "A", "../html/a.html")], "position long, name string, title string, href string")
+    D.write_home_page(index, str(tmp_path / "home"))
+    page = "".join(p.read_text() for p in sorted((tmp_path / "home").glob("part-*")))
+    assert page.index("<ol>") < page.index('<a href="../html/a.html">A</a>') < page.index("B &lt;x&gt;") < page.index("</html>")

@@ -14,6 +14,7 @@ ORACLES = [
     ("payments_dedup_job", P.PAYMENTS_DEDUP_SQL),
     ("customer_weekly_totals_job", P.CUSTOMER_WEEKLY_TOTALS_SQL),
     ("top_customers_by_spend_job", P.TOP_CUSTOMERS_BY_SPEND_SQL),
+    ("payer_cohort_retention_job", P.PAYER_COHORT_RETENTION_SQL),
     ("payments_global_numbering_job", P.PAYMENTS_GLOBAL_NUMBERING_SQL),
     ("payments_late_arrivals_job", P.PAYMENTS_LATE_ARRIVALS_SQL),
 ]

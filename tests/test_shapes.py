@@ -232,3 +232,23 @@ def test_district_clusters_match_union_find(spark, request, which):
         sizes[c] = sizes.get(c, 0) + 1
     want = {(n, comp[n], sizes[comp[n]]) for n in names}
     assert {tuple(r) for r in SH.district_adjacency_components(df).collect()} == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_closed_rings_against_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    closed = SH.ring_close_repair_job(spark, d)
+    assert_same_as_sql(closed, d, SH.RING_CLOSE_REPAIR_SQL)
+    again = SH.close_rings(closed.select(F.lit("district").alias("layer"), "*"))
+    assert again.where("repaired").count() == 0 and again.count() == closed.distinct().count()
+
+
+def test_very_small_and_large_coordinates_read_back(spark):
+    values = [5.551115123125783e-17, -1.25e-7, 0.0, 0.001, 1e7, 12345678.5, 1.5e10, 1e22, -179.99999999999997, 3.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        texts = [r[0] for r in df.select(S.coordinate_text(F.col("x"))).collect()]
+        assert [float(t) for t in texts] == values
+        assert not any("e" in t.lower() or t.endswith(".0") for t in texts)
+    spark.conf.unset("spark.sql.ansi.enabled")

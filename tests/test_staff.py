@@ -12,6 +12,7 @@ ORACLES = [
     ("employee_bulk_update_job", S.EMPLOYEE_BULK_UPDATE_SQL),
     ("change_log_clean_job", S.CHANGE_LOG_CLEAN_SQL),
     ("snapshot_diff_keyless_job", S.SNAPSHOT_DIFF_KEYLESS_SQL),
+    ("department_movements_job", S.DEPARTMENT_MOVEMENTS_SQL),
 ]
 
 
@@ -120,4 +121,3 @@ def test_history_on_the_hot_key_path(spark, odd_dir, every_key_hot):
 def test_change_log_on_the_hot_key_path(spark, request, which, every_key_hot):
     d = request.getfixturevalue(which)
     assert_same_as_sql(S.change_log_clean_job(spark, d), d, S.CHANGE_LOG_CLEAN_SQL)
-

@@ -6,7 +6,11 @@ from tessera.operators.inference import answer_distinct
 from tessera.plans import translation as T
 from tests.helpers import assert_same_as_sql
 
-ORACLES = [("translation_fanout_job", T.TRANSLATION_FANOUT_SQL), ("text_translate_chars_job", T.TEXT_TRANSLATE_CHARS_SQL)]
+ORACLES = [
+    ("translation_fanout_job", T.TRANSLATION_FANOUT_SQL),
+    ("text_translate_chars_job", T.TEXT_TRANSLATE_CHARS_SQL),
+    ("translation_model_usage_job", T.TRANSLATION_MODEL_USAGE_SQL),
+]
 
 
 @pytest.mark.parametrize("job,sql", ORACLES)
