@@ -21,6 +21,8 @@ FENCE = r"(?s)```([A-Za-z]*)\n(.*?)```"
 NO_LANGUAGE = "No language specified"
 # A character that never occurs in documents, used to mark where a block began.
 BLOCK_MARK = "\uffff"
+# Another one, which stands for the end of a list while a page is rendered.
+LIST_END = "\ufffe"
 
 PAGE_TEMPLATE = """<!DOCTYPE html>
 <html lang="en">
@@ -137,28 +139,50 @@ def markdown_outline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _inline(c: Column) -> Column:
-    """Inline code, then bold."""
-    c = F.regexp_replace(c, r"`([^`\n]+)`", "<code>$1</code>")
+    """Inline code, escaped and with no markup of its own, then bold."""
+    codes = F.regexp_extract_all(c, F.lit(r"`([^`\n]+)`"), 1)
+    code = lambda i: F.concat(F.lit("<code>"), F.replace(html_escape(F.get(codes, i)), F.lit("*"), F.lit("&#42;")), F.lit("</code>"))
+    c = F.array_join(F.transform(F.split(c, r"`[^`\n]+`"), lambda t, i: F.concat(t, F.coalesce(code(i), F.lit("")))), "")
     return F.regexp_replace(c, r"\*\*([^*\n]+)\*\*", "<strong>$1</strong>")
 
 
+def _inside_item(html: Column) -> Column:
+    """A part that belongs to the list item before it, if there is one (see :func:`_join_lists`)."""
+    return F.concat(F.lit(BLOCK_MARK), html, F.lit(LIST_END))
+
+
+def _join_lists(html: Column) -> Column:
+    """Put indented parts into the list item before them, and make adjacent lists one.
+
+    Such a part starts with a mark and ends its list again, so the end before
+    the mark is dropped.  Without a list before it, its own end is dropped.
+    """
+    html = F.regexp_replace(html, rf"{LIST_END}\s*{BLOCK_MARK}", "\n")
+    html = F.regexp_replace(html, f"{BLOCK_MARK}([^{LIST_END}]*){LIST_END}", "$1")
+    html = F.regexp_replace(html, rf"{LIST_END}\s*<ol>\n", "</li>\n")
+    return F.replace(html, F.lit(LIST_END), F.lit("</li>\n</ol>"))
+
+
 def _render_chunk(chunk: Column) -> Column:
     """One blank-line-separated chunk to a heading, ordered list or paragraph."""
     t = F.regexp_replace(F.regexp_replace(chunk, r"\r", ""), r"^\n+|\n+$", "")
     level = F.length(F.regexp_extract(t, r"^(#{1,6}) ", 1))
     heading = F.format_string("<h%d>%s</h%d>", level, _inline(F.trim(F.regexp_extract(t, r"^#{1,6} (.*)$", 1))), level)
-    items = F.transform(F.split(t, "\n"), lambda ln: F.concat(F.lit("<li>"), _inline(F.regexp_replace(ln, r"^\s*[0-9]+\.\s+", "")), F.lit("</li>")))
+    items = F.transform(F.split(t, "\n"), lambda ln: F.concat(F.lit("<li>"), _inline(F.regexp_replace(ln, r"^\s*[0-9]+\.\s+", ""))))
     is_list = t.rlike(r"^(\s*[0-9]+\.\s+[^\n]*)(\n\s*[0-9]+\.\s+[^\n]*)*$")
+    paragraph = F.concat(F.lit("<p>"), _inline(F.trim(t)), F.lit("</p>"))
     return (
-        F.when(t == "", F.lit(""))
+        F.when(F.trim(t) == "", F.lit(""))
         .when(t.rlike(r"^#{1,6} [^\n]*$"), heading)
-        .when(is_list, F.concat(F.lit("<ol>\n"), F.array_join(items, "\n"), F.lit("\n</ol>")))
-        .otherwise(F.concat(F.lit("<p>"), _inline(t), F.lit("</p>")))
+        .when(is_list, F.concat(F.lit("<ol>\n"), F.array_join(items, "</li>\n"), F.lit(LIST_END)))
+        .when(t.rlike(r"^(\t|   )"), _inside_item(paragraph))
+        .otherwise(paragraph)
     )
 
 
 def _render_text(segment: Column) -> Column:
-    chunks = F.transform(F.split(segment, r"\n[ \t\r]*\n"), _render_chunk)
+    apart = F.regexp_replace(segment, r"(?md)^(#{1,6} [^\n]*)$", "\n\n$1\n\n")  # a heading needs no blank line around it
+    chunks = F.transform(F.split(apart, r"\n[ \t\r]*\n"), _render_chunk)
     return F.array_join(F.filter(chunks, lambda h: h != ""), "\n")
 
 
@@ -172,16 +196,16 @@ def _render_block(blk: Column) -> Column:
 def render_body(body: Column) -> Column:
     """HTML for a Markdown body: the text between code blocks is rendered,
     and the i-th styled block is put back between segment i and i + 1."""
+    body = F.translate(body, BLOCK_MARK + LIST_END, "")
     segments = F.split(body, FENCE)
     blocks = _blocks(body)
-    pieces = F.transform(
-        segments,
-        lambda seg, i: F.concat(
-            _render_text(seg),
-            F.when(i < F.size(blocks), F.concat(F.lit("\n"), _render_block(F.get(blocks, i)))).otherwise(F.lit("")),
-        ),
-    )
-    return F.trim(F.array_join(pieces, "\n"))
+
+    def placed(seg: Column, i: Column) -> Column:
+        block = _render_block(F.get(blocks, i))
+        block = F.when(seg.rlike(r"(^|\n)(\t|   )[ \t]*\z"), _inside_item(block)).otherwise(block)
+        return F.concat(_render_text(seg), F.when(i < F.size(blocks), F.concat(F.lit("\n"), block)).otherwise(F.lit("")))
+
+    return F.trim(_join_lists(F.array_join(F.transform(segments, placed), "\n")))
 
 
 def markdown_render_body(docs: DataFrame) -> DataFrame:

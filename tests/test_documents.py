@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import documents as D
 from tests.helpers import assert_same_as_sql
@@ -163,3 +164,16 @@ def test_home_page_lists_links_in_order(spark, tmp_path):
     D.write_home_page(index, str(tmp_path / "home"))
     page = "".join(p.read_text() for p in sorted((tmp_path / "home").glob("part-*")))
     assert page.index("<ol>") < page.index('<a href="../html/a.html">A</a>') < page.index("B &lt;x&gt;") < page.index("</html>")
+
+
+@pytest.mark.parametrize("text,html", [
+    ("## Setup\nInstall it.\n### Next", "<h2>Setup</h2>\n<p>Install it.</p>\n<h3>Next</h3>"),
+    ("Use `<div>` and `a **b** c`, **not `x`**.", "<p>Use <code>&lt;div&gt;</code> and <code>a &#42;&#42;b&#42;&#42; c</code>, <strong>not <code>x</code></strong>.</p>"),
+    ("1. one\n\n   more\n\n   ```sql\nSELECT 1\n```\n\n2. two\n3. three\n\nend",
+     '<ol>\n<li>one\n<p>more</p>\n<pre><code class="language-sql">SELECT 1\n</code></pre></li>\n<li>two</li>\n<li>three</li>\n</ol>\n<p>end</p>'),
+    ("   indented\n\n1. one", "<p>indented</p>\n<ol>\n<li>one</li>\n</ol>"),
+])
+def test_rendered_structure(spark, text, html):
+    # made-up documents for the test
+    got = spark.createDataFrame([(text,)], "body string").select(D.render_body(F.col("body"))).first()[0]
+    assert re.sub(r"\n+", "\n", got) == html

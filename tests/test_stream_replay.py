@@ -22,7 +22,7 @@ def test_autoload_batch_replay_loads_each_line_once(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/dump_lines.parquet").where(F.col("file_name").startswith("landing/people/"))
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     target, quarantine, files = f"{root}/people", f"{root}/quarantine", f"{root}/files"
-    spark.createDataFrame([], "file_name string").write.mode("ignore").parquet(f"{files}/batch_id=-1")
+    spark.createDataFrame([], "file_name string, line_number long").write.mode("ignore").parquet(f"{files}/batch_id=-1")
     load = _loader(spark, target, quarantine, files)
     load(lines, 0)
     first = loaded_table(spark, target).count()
@@ -30,3 +30,13 @@ def test_autoload_batch_replay_loads_each_line_once(spark, sf0001):
     assert loaded_table(spark, target).count() == first > 0
     load(lines, 1)  # the same files landing again in a later batch
     assert loaded_table(spark, target).count() == first
+
+
+def test_alert_takes_the_smallest_name_of_an_object(spark):
+    from tessera.streaming.audit import _one_name_each
+
+    # made-up access record for the test
+    objects = [("Table", 2, "b"), ("Table", 1, "z"), ("Table", 1, None), ("Table", 1, "a")]
+    df = spark.createDataFrame([(objects,), (None,)], "objects array<struct<objectDomain:string, objectId:long, objectName:string>>")
+    got = [r[0] for r in df.select(_one_name_each("objects")).collect()]
+    assert [tuple(o) for o in got[0]] == [("Table", 1, "a"), ("Table", 2, "b")] and got[1] is None
