@@ -6,9 +6,8 @@ that hold it are counted.  Lines in too many documents are boilerplate and are
 removed; a document that loses most of its words to that is rejected.
 
 A text that was copied a thousand times shares all its lines with its copies
-without being boilerplate.  So a line counts once for each different line
-before it: a notice stands under many texts, a copied paragraph always
-follows the same one.
+without being boilerplate.  So a text and its copies, also slightly changed
+ones, count as one document.
 
 Everything is column expressions; only line hashes and counts are shuffled.
 """
@@ -18,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import read_table
+from tessera.session import materialize, read_table
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PHRASE_WORDS = 5
 LINE_LIMIT = 20  # documents of one source that may share a line, at least ...
 LINE_SHARE = 0.002  # ... or this part of the source's documents
+COPIED = 0.8  # part of the words in common lines from which a document counts as a copy
 MAX_LOST = 0.5  # part of the words that a document may lose with its boilerplate
 
 _SPACE = r"[ \t-\r]+"
@@ -71,32 +71,49 @@ def _measures(text: Column, words: Column) -> dict[str, Column]:
 
 
 def _line_hashes(text: Column) -> Column:
-    """``(line, near, n)`` of each line with a word: its hash, that of its neighbour, its number of words.
+    """``(line, n)`` of each line with a word: its hash and its number of words.
 
-    Case, digits and white space do not tell lines apart.  The neighbour is
-    the line before, for the first line the one after.
+    Case, digits and white space do not tell lines apart.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
-    hashed = F.transform(
+    return F.transform(
         lines,
         lambda line: F.struct(
             F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[0-9 \t-\r]+", " ")))).alias("line"),
             F.size(F.split(F.btrim(line, F.lit(" \t\x0b\f\r")), _SPACE)).alias("n"),
         ),
     )
-    return _let(hashed, lambda x: F.transform(x, lambda own, k: F.struct(
-        own["line"].alias("line"), F.get(x, F.when(k > 0, k - 1).otherwise(1))["line"].alias("near"), own["n"].alias("n"),
-    )))
+
+
+def _over_limit(held: DataFrame, text: str, sizes: DataFrame, least: int, share: float) -> DataFrame:
+    """``(_source, _line)`` of the lines that too many different values of ``text`` hold."""
+    counted = held.select("source", "line", text).distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
+    often = counted.join(sizes, F.col("source").eqNullSafe(F.col("_of"))).where(F.col("n") > share * F.col("_documents"))
+    return often.select(F.col("source").alias("_source"), F.col("line").alias("_line"))
 
 
 def boilerplate_lines(documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE) -> DataFrame:
-    """``(source, line)``: hashes of the lines that too many different documents of a source hold."""
-    held = documents.select("source", F.inline(F.array_distinct(F.transform(
-        _line_hashes(F.col("text")), lambda x: F.struct(x["line"].alias("line"), F.coalesce(x["near"], F.lit(0)).alias("near"))
-    ))))
-    held = held.distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
-    sizes = documents.groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("_documents"))
-    return held.join(sizes, F.col("source").eqNullSafe(F.col("_source"))).where(F.col("n") > share * F.col("_documents")).select("source", "line")
+    """``(source, line)``: hashes of the lines that too many different documents of a source hold.
+
+    ``documents(source, lines)`` has the stored line hashes of each document.
+    Documents with the same lines count as one.  So do those that differ in a
+    small part only: nearly all their words stand in lines over the limit, and
+    the smallest of these lines names the group.
+    """
+    spark = documents.sparkSession
+    lines = documents.select("source", F.array_distinct("lines").alias("lines"))
+    held = lines.select(
+        "source", F.xxhash64(F.array_sort(F.array_distinct("lines.line"))).alias("text"),
+        F.aggregate("lines", F.lit(0), lambda a, x: a + x["n"]).alias("n_words"), F.inline("lines"),
+    )
+    held = materialize(held.groupBy("source", "text", "line").agg(F.max("n").alias("n"), F.max("n_words").alias("n_words")), spark, "text-lines")
+    sizes = documents.groupBy(F.col("source").alias("_of")).agg(F.count(F.lit(1)).alias("_documents"))
+    often = _over_limit(held, "text", sizes, least, share)
+    common = held.join(often, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source")))
+    grouped = common.groupBy("source", "text").agg(
+        F.when(F.sum("n") > COPIED * F.max("n_words"), F.min("line")).otherwise(F.col("text")).alias("group"), F.collect_list("line").alias("lines")
+    )
+    return _over_limit(grouped.select("source", "group", F.explode("lines").alias("line")), "group", sizes, least, share).toDF("source", "line")
 
 
 def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE, max_lost: float = MAX_LOST) -> DataFrame:
@@ -110,8 +127,9 @@ def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float
     """
     documents = documents.select("doc_id", "text", "source")
     text = F.coalesce("text", F.lit(""))
-    shared = boilerplate_lines(documents, least, share).select(F.col("source").alias("_source"), F.col("line").alias("_line"))
-    lines = documents.select("doc_id", "source", F.explode(F.array_distinct(F.transform(_line_hashes(F.col("text")), lambda x: x["line"]))).alias("line"))
+    hashed = materialize(documents.select("doc_id", "source", _line_hashes(F.col("text")).alias("lines")), documents.sparkSession, "document-lines")
+    shared = boilerplate_lines(hashed, least, share).select(F.col("source").alias("_source"), F.col("line").alias("_line"))
+    lines = hashed.select("doc_id", "source", F.explode(F.array_distinct("lines.line")).alias("line"))
     removed = (
         lines.join(shared, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source")))
         .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("removed"))

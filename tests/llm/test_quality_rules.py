@@ -42,3 +42,27 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert not kept.pop(100) and all(kept.values())
     texts = {r.doc_id: r.text for r in Q.without_boilerplate(judged).collect()}
     assert texts[3] == own[3] and texts[205] == "\n".join(own[5:9]) and texts[300] == rows[-1][1] and 100 not in texts
+
+
+def _own_lines(n):
+    """Different lines of 24 made-up words."""
+    return [" ".join(chr(97 + i % 26) * (2 + i // 26) + chr(97 + j) for j in range(24)) for i in range(n)]
+
+
+def test_lines_count_by_the_documents_that_hold_them(spark):
+    own = _own_lines(90)
+    notice = "All rights are with the author.\nCopies need a written permit.\nAsk the office for one."
+    header = "The Daily Example\nNews from here and there"
+    refrain = "and so we sing along"
+    rows = [(i, f"{own[i]}\n{notice}", "a") for i in range(25)]
+    rows += [(100 + i, f"{header}\n{own[30 + i]}", "a") for i in range(25)]
+    rows += [(200, "\n".join(f"{line}\n{refrain}" for line in own[60:85]), "a"), (201, f"{own[85]}\n{refrain}", "a")]
+    texts = {r.doc_id: r.text for r in Q.without_boilerplate(Q.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()}
+    assert texts == {i: own[i] for i in range(25)} | {100 + i: own[30 + i] for i in range(25)} | {r[0]: r[1] for r in rows[50:]}
+
+
+def test_slightly_changed_copies_are_no_boilerplate(spark):
+    own = _own_lines(10)
+    rows = [(i, "\n".join(line + " x" * (i // 10 + 1) if k == i % 10 else line for k, line in enumerate(own)), "a") for i in range(60)]
+    judged = Q.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {tuple(r) for r in judged.select("kept", "lost_words").distinct().collect()} == {(True, 0)}
