@@ -41,9 +41,16 @@ def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    first = ngram_join.duplicate_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select("doc_id", "text", "lang", "source", "n_chars")
+    """The document with the smallest id of each group of near-duplicates, and every document without an id.
+
+    Rows may share an id, so each is stored with a key of its own first.
+    """
+    key = F.struct("doc_id", F.col("_row").alias("row"))
+    rows = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("_key", F.when(F.col("doc_id").isNotNull(), key)).drop("_row")
+    rows = materialize(rows, spark, "keyed-documents")
+    classes = ngram_join.duplicate_classes(rows.select(F.col("_key").alias("doc_id"), "text"))
+    others = classes.where(F.col("doc_id") != F.col("class_id")).select(F.col("doc_id").alias("_key"))
+    return rows.join(others, "_key", "left_anti").select("doc_id", "text", "lang", "source", "n_chars")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

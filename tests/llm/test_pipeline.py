@@ -10,3 +10,11 @@ def test_stages_hand_documents_on(spark, sf001):
         assert 0.4 * before < docs.count() <= before
     pieces = P.STAGES[-1][1](spark, docs, sf001)
     assert {r[0] for r in pieces.select("doc_id").distinct().collect()} == {r[0] for r in docs.select("doc_id").collect()}
+
+
+def test_one_row_of_each_class_stays(spark, sf001):
+    texts = [" ".join(f"{word}{k}" for k in range(30)) for word in ("red", "blue", "green", "grey")]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (7, texts[2] + " more"), (5, texts[3]), (8, None)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = P.keep_one_of_each_class(spark, docs, sf001).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[2], rows[5], rows[6]], key=str)
