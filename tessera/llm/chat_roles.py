@@ -29,6 +29,7 @@ SPEAKERS = {
     "assistant": ("assistant", "ai", "bot", "agent", "model", "answer", "a"),
 }
 BLOCK_LINES = 4096
+_UNNUMBERED = 1 << 62  # first block of lines without a number
 STATES = 2 * len(ROLES)  # state 2r: first line of a turn of role r, 2r + 1: a further line
 _LENGTHS = 8
 _SEEN = (len(ROLES) + 1) * _LENGTHS * 2
@@ -52,9 +53,15 @@ def _observe(line: str | None) -> int:
 
 
 def _blocks(lines: DataFrame, block_lines: int, *more: str) -> DataFrame:
-    """One row for each block of a conversation with its lines in order."""
-    return lines.groupBy("conv_id", F.floor(F.col("line_no") / block_lines).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("line_no"), F.col("line"), *more))).alias("lines")
+    """One row for each block of a conversation with its lines in order.
+
+    Lines without a number follow the numbered ones, in blocks of their own
+    and in the order in which they are stored.
+    """
+    placed = lines.withColumn("_stored", F.monotonically_increasing_id()).withColumn("place", F.when(F.col("line_no").isNull(), F.col("_stored")))
+    block = F.coalesce(F.floor(F.col("line_no") / block_lines), F.floor(F.col("place") / block_lines) + _UNNUMBERED)
+    return placed.groupBy("conv_id", block.alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("line_no", "place", "line", *more))).alias("lines")
     )
 
 
@@ -131,13 +138,13 @@ def format_transcripts(lines: DataFrame, model: dict[str, np.ndarray], block_lin
     The rendered lines of a conversation, joined in order, are its transcript
     in one format: ``<|role|>`` above each turn, speaker markers removed.  A
     null line is an empty one; repeated lines are kept; lines without a
-    conversation form one of their own.  Lines without a number have no place
-    in a conversation and are left out.
+    conversation form one of their own.  Lines without a number come after the
+    numbered lines of their conversation.
     """
     spark = lines.sparkSession
     shared = spark.sparkContext.broadcast(model)
     kind = lines.schema["conv_id"].dataType.simpleString()
-    blocks = materialize(_blocks(lines.select("conv_id", "line_no", "line").where("line_no is not null"), block_lines), spark, "transcript-blocks")
+    blocks = materialize(_blocks(lines.select("conv_id", "line_no", "line"), block_lines), spark, "transcript-blocks")
 
     def sum_up(batches):
         for batch in batches:

@@ -49,6 +49,19 @@ def test_odd_lines(spark):
     rows = [(1, 0, None, None, None), (1, 1, "", "user", True), (1, 1, "", "user", True), (None, 5, "User: hi " * 9999, "user", True), (2, None, "x", "user", True), (3, 7, "Bob: hi", "other", True)]
     lines = spark.createDataFrame(rows, COLUMNS)
     model = C.learn_roles(lines)
-    assert C.format_transcripts(lines, model).count() == len(rows) - 1
+    assert C.format_transcripts(lines, model).count() == len(rows)
     assert C.format_transcripts(lines.limit(0), C.learn_roles(lines.limit(0))).count() == 0
     assert C.split_marker("### Assistant") == (2, "") and C.split_marker("Note: this") == (None, "Note: this")
+
+
+@pytest.mark.parametrize("block_lines", [4096, 2])
+def test_lines_without_a_number_follow_the_others(spark, block_lines):
+    model = C.learn_roles(spark.createDataFrame(_made_up_lines(), COLUMNS))
+    # made up for the test
+    rows = [(1, None, "Assistant: a rather long answer about the matter"), (1, 0, "User: what is it?"), (1, None, "part by part, and so on to the end"), (2, None, "User: who?")]
+    lines = spark.createDataFrame(rows, "conv_id long, line_no long, line string").coalesce(1)
+    got = sorted((tuple(r) for r in C.format_transcripts(lines, model, block_lines).collect()), key=str)
+    assert got == sorted([
+        (1, 0, "user", True, "<|user|>\nwhat is it?"), (1, None, "assistant", True, "<|assistant|>\na rather long answer about the matter"),
+        (1, None, "assistant", False, "part by part, and so on to the end"), (2, None, "user", True, "<|user|>\nwho?"),
+    ], key=str)
