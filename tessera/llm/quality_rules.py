@@ -28,6 +28,7 @@ COPIED = 0.8  # part of the words in common lines from which a document counts a
 MAX_LOST = 0.5  # part of the words that a document may lose with its boilerplate
 
 _SPACE = r"[ \t-\r]+"
+_WORDED = r"[^ \t-\r]"
 
 
 def _let(value: Column, body) -> Column:
@@ -60,7 +61,7 @@ def repeated_words(words: Column, size: int = PHRASE_WORDS) -> Column:
 
 
 def _measures(text: Column, words: Column) -> dict[str, Column]:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORDED))
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
@@ -70,16 +71,20 @@ def _measures(text: Column, words: Column) -> dict[str, Column]:
     }
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[0-9 \t-\r]+", " "))))
+
+
 def _line_hashes(text: Column) -> Column:
     """``(line, n)`` of each line with a word: its hash and its number of words.
 
     Case, digits and white space do not tell lines apart.
     """
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORDED))
     return F.transform(
         lines,
         lambda line: F.struct(
-            F.xxhash64(F.trim(F.lower(F.regexp_replace(line, r"[0-9 \t-\r]+", " ")))).alias("line"),
+            _line_hash(line).alias("line"),
             F.size(F.split(F.btrim(line, F.lit(" \t\x0b\f\r")), _SPACE)).alias("n"),
         ),
     )
@@ -150,9 +155,7 @@ def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float
 
 def without_boilerplate(judged: DataFrame) -> DataFrame:
     """``(doc_id, text)`` of the documents kept by :func:`judge_documents`, without their boilerplate lines."""
-    hashes = _line_hashes(F.col("text"))
-    worded = F.zip_with(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]")), hashes, lambda line, h: F.struct(line.alias("text"), h["line"].alias("line")))
-    left = F.array_join(F.transform(F.filter(worded, lambda x: ~F.array_contains("removed", x["line"])), lambda x: x["text"]), "\n")
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~(line.rlike(_WORDED) & F.array_contains("removed", _line_hash(line)))), "\n")
     return judged.where("kept").select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"))
 
 

@@ -66,3 +66,10 @@ def test_slightly_changed_copies_are_no_boilerplate(spark):
     rows = [(i, "\n".join(line + " x" * (i // 10 + 1) if k == i % 10 else line for k, line in enumerate(own)), "a") for i in range(60)]
     judged = Q.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
     assert {tuple(r) for r in judged.select("kept", "lost_words").distinct().collect()} == {(True, 0)}
+
+
+def test_paragraph_breaks_stay_when_boilerplate_goes(spark):
+    own = _own_lines(50)
+    rows = [(i, f"{own[i]}\n\n{own[25 + i]}\n \nAsk the office for more.\n", "a") for i in range(25)]
+    judged = Q.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.text for r in Q.without_boilerplate(judged).collect()} == {i: f"{own[i]}\n\n{own[25 + i]}\n \n" for i in range(25)}
