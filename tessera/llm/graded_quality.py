@@ -133,12 +133,13 @@ def grade_documents(documents: DataFrame, model: GradeModel, good: int = GOOD_GR
     """``(doc_id, text, expected_grade, good_chance, selected)`` for every row of ``documents(doc_id, text)``.
 
     ``good_chance`` is the chance of grade ``good`` or better; documents with
-    at least ``min_chance`` are selected.  A null text is graded like an empty one.
+    at least ``min_chance`` are selected.  A null text is graded like an empty one,
+    a text of any length as a whole, and repeated rows each.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.thresholds))
 
     def score(batches):
-        model = shared.value
+        model = GradeModel(*shared.value)
         for batch in batches:
             scores = np.array([model.weights[features(t.as_py())].sum() for t in batch.column(1)], float)
             above = model.above(scores)

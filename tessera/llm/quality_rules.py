@@ -6,8 +6,8 @@ that hold it are counted.  Lines in too many documents are boilerplate and are
 removed; a document that loses most of its words to that is rejected.
 
 A text that was copied a thousand times shares all its lines with its copies
-without being boilerplate.  So a text and its copies, also slightly changed
-ones, count as one document.
+without being boilerplate.  So documents with the same lines count as one, and
+so do near copies where the caller knows them.
 
 Everything is column expressions; only line hashes and counts are shuffled.
 """
@@ -24,7 +24,6 @@ MAX_REPEATED_PERCENT = 20
 PHRASE_WORDS = 5
 LINE_LIMIT = 20  # documents of one source that may share a line, at least ...
 LINE_SHARE = 0.002  # ... or this part of the source's documents
-COPIED = 0.8  # part of the words in common lines from which a document counts as a copy
 MAX_LOST = 0.5  # part of the words that a document may lose with its boilerplate
 
 _SPACE = r"[ \t-\r]+"
@@ -90,38 +89,22 @@ def _line_hashes(text: Column) -> Column:
     )
 
 
-def _over_limit(held: DataFrame, text: str, sizes: DataFrame, least: int, share: float) -> DataFrame:
-    """``(_source, _line)`` of the lines that too many different values of ``text`` hold."""
-    counted = held.select("source", "line", text).distinct().groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
-    often = counted.join(sizes, F.col("source").eqNullSafe(F.col("_of"))).where(F.col("n") > share * F.col("_documents"))
-    return often.select(F.col("source").alias("_source"), F.col("line").alias("_line"))
-
-
 def boilerplate_lines(documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE) -> DataFrame:
     """``(source, line)``: hashes of the lines that too many different documents of a source hold.
 
-    ``documents(source, lines)`` has the stored line hashes of each document.
-    Documents with the same lines count as one.  So do those that differ in a
-    small part only: nearly all their words stand in lines over the limit, and
-    the smallest of these lines names the group.
+    ``documents(source, alike, lines)`` has the line hashes of each document.
+    Documents with the same value in ``alike`` count as one.
     """
-    spark = documents.sparkSession
-    lines = documents.select("source", F.array_distinct("lines").alias("lines"))
-    held = lines.select(
-        "source", F.xxhash64(F.array_sort(F.array_distinct("lines.line"))).alias("text"),
-        F.aggregate("lines", F.lit(0), lambda a, x: a + x["n"]).alias("n_words"), F.inline("lines"),
-    )
-    held = materialize(held.groupBy("source", "text", "line").agg(F.max("n").alias("n"), F.max("n_words").alias("n_words")), spark, "text-lines")
+    held = documents.select("source", "alike", F.explode(F.array_distinct("lines")).alias("line")).distinct()
+    counted = held.groupBy("source", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > least)
     sizes = documents.groupBy(F.col("source").alias("_of")).agg(F.count(F.lit(1)).alias("_documents"))
-    often = _over_limit(held, "text", sizes, least, share)
-    common = held.join(often, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source")))
-    grouped = common.groupBy("source", "text").agg(
-        F.when(F.sum("n") > COPIED * F.max("n_words"), F.min("line")).otherwise(F.col("text")).alias("group"), F.collect_list("line").alias("lines")
-    )
-    return _over_limit(grouped.select("source", "group", F.explode("lines").alias("line")), "group", sizes, least, share).toDF("source", "line")
+    often = counted.join(sizes, F.col("source").eqNullSafe(F.col("_of"))).where(F.col("n") > share * F.col("_documents"))
+    return often.select("source", "line")
 
 
-def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE, max_lost: float = MAX_LOST) -> DataFrame:
+def judge_documents(
+    documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE, max_lost: float = MAX_LOST, alike: DataFrame | None = None
+) -> DataFrame:
     """Measures and verdict for every row of ``documents(doc_id, text, source)``.
 
     Gives ``doc_id, text, source``, the measures of the text itself,
@@ -129,27 +112,36 @@ def judge_documents(documents: DataFrame, least: int = LINE_LIMIT, share: float
     ``lost_words`` and ``kept``.  A null text has no words and fails.  Rows
     without a source form a source of their own; rows that share a ``doc_id``
     are judged each by its own text.
+
+    Documents with the same lines count as one when lines are counted.  Where
+    further documents are known to be copies, ``alike(doc_id, class_id)`` names
+    the class of each, and a class counts as one.
     """
     documents = documents.select("doc_id", "text", "source")
     text = F.coalesce("text", F.lit(""))
-    hashed = materialize(documents.select("doc_id", "source", _line_hashes(F.col("text")).alias("lines")), documents.sparkSession, "document-lines")
-    shared = boilerplate_lines(hashed, least, share).select(F.col("source").alias("_source"), F.col("line").alias("_line"))
-    lines = hashed.select("doc_id", "source", F.explode(F.array_distinct("lines.line")).alias("line"))
-    removed = (
-        lines.join(shared, (F.col("line") == F.col("_line")) & F.col("source").eqNullSafe(F.col("_source")))
-        .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line").alias("removed"))
-    )
+    hashed = documents.select("doc_id", "source", _line_hashes(F.col("text"))["line"].alias("lines"))
+    if alike is None:
+        hashed = hashed.withColumn("alike", F.xxhash64(F.array_sort(F.array_distinct("lines"))))
+    else:
+        classes = alike.groupBy(F.col("doc_id").alias("_of")).agg(F.min("class_id").alias("alike"))
+        hashed = hashed.join(classes, F.col("doc_id") == F.col("_of"), "left")
+    hashed = materialize(hashed.select("source", "alike", "lines"), documents.sparkSession, "document-lines")
+    # A line in every 500th document or more: a source has at most 500 times as many as one document has lines.
+    common = boilerplate_lines(hashed, least, share).groupBy(F.col("source").alias("_source")).agg(F.collect_list("line").alias("_common"))
+    common = materialize(common, documents.sparkSession, "boilerplate-lines")
     measured = documents.withColumn("_words", _split_words(text))
     measured = measured.select("*", *[c.alias(n) for n, c in _measures(text, F.col("_words")).items()], _line_hashes(text).alias("_lines"))
+    removed = F.array_intersect("_lines.line", "_common")
     lost = F.aggregate("_lines", F.lit(0), lambda a, x: a + F.when(F.array_contains("removed", x["line"]), x["n"]).otherwise(0))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
-        measured.drop("_words").join(removed, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+        measured.drop("_words").join(common, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("removed", F.when(F.size(removed) > 0, removed))
         .withColumn("lost_words", F.when(F.col("removed").isNull(), 0).otherwise(lost).cast("long"))
         .withColumn("base_failed", failed)
         # one expression: a condition in parts would be moved below the join and measure texts twice
         .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.col("lost_words") <= max_lost * F.col("n_words")))
-        .drop("_doc_id", "_lines")
+        .drop("_source", "_common", "_lines")
     )
 
 

@@ -25,7 +25,7 @@ from tessera.session import materialize, read_table
 MIN_DOCUMENTS = 10  # of a language, that hold a term
 TOP_TERMS = 10
 COUNTED_TERMS = 400_000  # terms that a task counts before it passes the counts on
-BLOCK_CELLS = 1_000_000  # terms times sources that are compared at once
+BLOCK_CELLS = 200_000  # terms times sources that are compared at once
 
 #: A-Z lower-cased, a-z and all bytes beyond ASCII kept, everything else a space.
 _AS_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))

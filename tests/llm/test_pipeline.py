@@ -18,3 +18,24 @@ def test_one_row_of_each_class_stays(spark, sf001):
     docs = spark.createDataFrame([(i, t, "en", "a", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = P.keep_one_of_each_class(spark, docs, sf001).select("doc_id", "text").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[2], rows[5], rows[6]], key=str)
+
+
+def test_copies_survive_the_quality_rules(spark, sf001):
+    # made-up texts: near copies of one document, and documents of little but a notice
+    own = [[f"{a}{b}{c}" for c in "bcdfghjklmnp"] for a in "aeiou" for b in "bcdfgh"]
+    copies = ["\n".join(" ".join(line) + (" more" if k == i % 30 else "") for k, line in enumerate(own)) for i in range(60)]
+    notice = "\n".join(" ".join(line[:10]) for line in own[:3])
+    pages = [f"{notice}\nq{chr(97 + i % 26)} w{chr(97 + i // 26)} e{chr(97 + i % 26)} r{chr(97 + i // 26)} t" for i in range(60)]
+    rows = [(i, t, "en", s, len(t)) for i, (t, s) in enumerate([(t, "a") for t in copies] + [(t, "b") for t in pages])]
+    rows += [(None, copies[0], "en", "a", 1), (3, copies[3], None, "a", None), (500, None, "en", None, 0), (501, "", "en", "a", 0)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, lang string, source string, n_chars long, kept string")
+    kept = P.pass_quality_rules(spark, docs, sf001)
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*range(60), 3, None], key=str)
+    assert P.keep_one_of_each_class(spark, kept, sf001).where("doc_id is not null").count() == 1
+
+
+def test_empty_table(spark, sf001):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in P.STAGES:
+        last, docs = docs, stage(spark, docs, sf001)
+        assert docs.count() == 0

@@ -61,11 +61,42 @@ def test_lines_count_by_the_documents_that_hold_them(spark):
     assert texts == {i: own[i] for i in range(25)} | {100 + i: own[30 + i] for i in range(25)} | {r[0]: r[1] for r in rows[50:]}
 
 
-def test_slightly_changed_copies_are_no_boilerplate(spark):
+def test_known_copies_are_no_boilerplate(spark):
     own = _own_lines(10)
     rows = [(i, "\n".join(line + " x" * (i // 10 + 1) if k == i % 10 else line for k, line in enumerate(own)), "a") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    alike = documents.selectExpr("doc_id", "0L AS class_id", "'other' AS source")
+    assert {tuple(r) for r in Q.judge_documents(documents, alike=alike).select("kept", "lost_words").distinct().collect()} == {(True, 0)}
+    assert not any(r.kept for r in Q.judge_documents(documents).collect())
+
+
+def test_documents_of_little_but_boilerplate_are_rejected(spark):
+    lines = _own_lines(3)
+    shared = "\n".join(" ".join(line.split()[:10]) for line in lines)
+    rows = [(i, f"{shared}\nmy own words q{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", "a") for i in range(1000)]
     judged = Q.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
-    assert {tuple(r) for r in judged.select("kept", "lost_words").distinct().collect()} == {(True, 0)}
+    assert {tuple(r) for r in judged.select("kept", "lost_words", "n_words").distinct().collect()} == {(False, 30, 34)}
+
+
+def _boilerplate(rows, least, share):
+    """Lines of each source that too many different texts hold, one by one."""
+    texts, sizes = {}, {}
+    for _, text, source in rows:
+        lines = frozenset(re.sub(r"[0-9 \t-\r]+", " ", line).lower().strip(" ") for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line))
+        texts.setdefault(source, set()).add(lines)
+        sizes[source] = sizes.get(source, 0) + 1
+    return {(s, line) for s, held in texts.items() for line in set().union(*held) if sum(line in t for t in held) > max(least, share * sizes[s])}
+
+
+def test_lines_over_the_limit_equal_a_plain_count(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "source")
+    rows = [tuple(r) for r in documents.collect()]
+    want = _boilerplate(rows, 3, 0.002)
+    assert want
+    judged = Q.judge_documents(documents, least=3)
+    for r in judged.collect():
+        lines = {re.sub(r"[0-9 \t-\r]+", " ", line).lower().strip(" ") for line in (r.text or "").split("\n")}
+        assert len(r.removed or []) == sum((r.source, line) in want for line in lines)
 
 
 def test_paragraph_breaks_stay_when_boilerplate_goes(spark):
