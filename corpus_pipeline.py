@@ -29,8 +29,14 @@ def _untagged(rows: DataFrame) -> DataFrame:
 
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that keep the rules, without their boilerplate lines."""
-    return _untagged(quality_rules.without_boilerplate(quality_rules.judge_documents(_tagged(docs))))
+    """Documents that keep the rules, without their boilerplate lines.
+
+    Near copies count as one document when lines are counted: their common
+    lines are no boilerplate, and one of each class is to stay.
+    """
+    docs = _tagged(docs)
+    alike = ngram_join.duplicate_classes(docs)
+    return _untagged(quality_rules.without_boilerplate(quality_rules.judge_documents(docs, alike=alike)))
 
 
 def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
