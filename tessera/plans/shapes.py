@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import overlay
 from tessera.operators import spatial as S
 from tessera.operators.components import connected_components
 from tessera.session import materialize, read_table
 
 REGION, DISTRICT = "region", "district"
+LEAST_SHARE = 1e-6  # smaller parts come from rounding
+SAME_SHARE = 1e-9
 
 
 def polygon_validation(vertices: DataFrame) -> DataFrame:
@@ -137,6 +140,42 @@ def district_adjacency_components_job(spark: SparkSession, tables_dir: str) -> D
     return district_adjacency_components(read_table(spark, tables_dir, "boundary_vertices"))
 
 
+def district_home_region(vertices: DataFrame, cell: float | None = None) -> DataFrame:
+    """Each district with the region that covers most of its area, and the share that it covers.
+
+    Equal shares go to the smallest region name.  A district that no region
+    covers, or without an area, has no home region and share 0.
+    """
+    valid = stored_rings(vertices)
+    areas = materialize(overlay.shared_areas(valid, DISTRICT, REGION, cell), vertices.sparkSession, "shared_areas")
+    own = areas.where("other_name IS NULL").select("shape_name", F.col("area").alias("own"))
+    parts = areas.where("other_name IS NOT NULL").join(own, "shape_name").withColumn("share", F.col("area") / F.col("own")).where(F.col("share") >= LEAST_SHARE)
+    most = parts.groupBy("shape_name").agg(F.max("share").alias("most"))
+    homes = parts.join(most, "shape_name").where(F.col("share") >= F.col("most") - SAME_SHARE)
+    homes = homes.groupBy("shape_name").agg(F.min("other_name").alias("home_region"), F.least(F.max("share"), F.lit(1.0)).alias("share"))
+    districts = valid.where(F.col("layer") == DISTRICT).select("shape_name").distinct()
+    return districts.join(homes, "shape_name", "left").select(F.col("shape_name").alias("district_name"), "home_region", F.coalesce("share", F.lit(0.0)).alias("share"))
+
+
+def district_home_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return district_home_region(read_table(spark, tables_dir, "boundary_vertices"))
+
+
+def region_coverage(vertices: DataFrame, cell: float | None = None) -> DataFrame:
+    """Each region's area, and which parts of it lie in no district, or in several."""
+    found = overlay.coverage(stored_rings(vertices), REGION, DISTRICT, cell).where("area > 0")
+
+    def share(part: str) -> Column:
+        value = F.col(part) / F.col("area")
+        return F.when(value >= LEAST_SHARE, F.least(value, F.lit(1.0))).otherwise(0.0)
+
+    return found.select(F.col("shape_name").alias("region_name"), "area", share("bare").alias("gap_share"), share("double").alias("double_share"))
+
+
+def region_coverage_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return region_coverage(read_table(spark, tables_dir, "boundary_vertices"))
+
+
 POLYGON_VALIDATION_SQL = """
 WITH v AS (SELECT DISTINCT * FROM boundary_vertices),
 g AS (
