@@ -21,7 +21,8 @@ def _loader(spark: SparkSession, target: str, quarantine: str, files: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = L.under(batch, L.PEOPLE_PREFIX)
         seen = spark.read.parquet(files).where(F.col("batch_id") != batch_id).select("file_name", "line_number")
-        lines = lines.join(seen, ["file_name", "line_number"], "left_anti")
+        # a file that landed twice since the last run brings each line twice
+        lines = lines.dropDuplicates(["file_name", "line_number"]).join(seen, ["file_name", "line_number"], "left_anti")
         classified = L.classify_people(lines).persist()
         L.loaded(classified).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         L.rejected(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
