@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import read_table
+from tessera.session import materialize, read_table
 
 #: (verdict, host, path): a rule holds for the host, its subdomains, and paths that start with its own.
 RULES = (
@@ -73,6 +73,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     without any takes its estimate from its domain, suffix or all pages.
     """
     counted = outcomes.groupBy("host").agg(F.count("allowed").alias("n"), F.count_if("allowed").alias("good"))
+    counted = materialize(counted, outcomes.sparkSession, "host-outcomes")  # every level and its prior read them
     labels = F.split("host", r"\.")
     last_two = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2))
     last_three = F.concat_ws(".", F.slice(labels, F.greatest(F.size(labels) - 2, F.lit(1)), 3))
@@ -92,6 +93,7 @@ def filter_urls(pages: DataFrame, rules=RULES, min_allowed: float = MIN_ALLOWED)
     """``(page_id, host, path, rule, verdict, allowed_mean, allowed_bound)`` for every row of ``pages(page_id, url)``.
 
     A null URL or one without ``://`` has an empty host, which is judged like any other.
+    Repeated rows count each, and URLs of any length are read whole.
     """
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("_rule", match_rule(F.col("host"), F.col("path"), rules))
