@@ -250,20 +250,31 @@ def meeting_rings(left: DataFrame, right: DataFrame, size: float, same_side: boo
 # Sphere
 
 
-def gnomonic_center(vertices: DataFrame) -> tuple[float, float, float]:
-    """Unit vector of the mean direction of all vertices (three numbers)."""
+def gnomonic_center(vertices: DataFrame, tries: int = 200) -> tuple[float, float, float]:
+    """Unit vector of a direction with all vertices in front of it (three numbers).
+
+    Starts from the mean direction and leans towards the vertex farthest behind
+    as long as there is one, which ends if the vertices fit in a hemisphere.
+    """
     lon, lat = F.radians("longitude"), F.radians("latitude")
-    row = vertices.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()).agg(
-        F.sum(F.cos(lat) * F.cos(lon)).alias("x"), F.sum(F.cos(lat) * F.sin(lon)).alias("y"), F.sum(F.sin(lat)).alias("z")
-    ).first()
-    x, y, z = (row["x"] or 0.0), (row["y"] or 0.0), (row["z"] or 0.0)
-    n = math.sqrt(x * x + y * y + z * z) or 1.0
-    return x / n, y / n, z / n
+    points = vertices.where("longitude IS NOT NULL AND latitude IS NOT NULL").select(
+        (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z")
+    ).distinct()
+    center = tuple(v or 0.0 for v in points.agg(F.sum("x"), F.sum("y"), F.sum("z")).first())
+    for _ in range(tries):
+        length = math.sqrt(sum(v * v for v in center)) or 1.0
+        center = tuple(v / length for v in center)
+        ahead = sum((F.col(c) * v for c, v in zip("xyz", center)), F.lit(0.0))
+        worst = points.agg(F.min_by(F.struct("x", "y", "z"), ahead).alias("p"), F.min(ahead).alias("ahead")).first()
+        if worst.p is None or worst.ahead > 1e-6:
+            return center
+        center = tuple(v + p for v, p in zip(center, worst.p))
+    raise ValueError("shapes do not fit in one hemisphere")
 
 
 def gnomonic(vertices: DataFrame, center: tuple[float, float, float]) -> DataFrame:
     """Vertices mapped to the plane tangent at ``center``; great circles become
-    straight lines.  Raises if some vertex is not in the centre's hemisphere."""
+    straight lines.  Every vertex must lie in front of ``center``."""
     cx, cy, cz = center
     clon, clat = math.atan2(cy, cx), math.asin(max(-1.0, min(1.0, cz)))
     e1 = (-math.sin(clon), math.cos(clon), 0.0)
@@ -271,9 +282,6 @@ def gnomonic(vertices: DataFrame, center: tuple[float, float, float]) -> DataFra
     lon, lat = F.radians("longitude"), F.radians("latitude")
     px, py, pz = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
     dot = px * cx + py * cy + pz * cz
-    worst = vertices.select(F.min(dot)).first()[0]
-    if worst is not None and worst <= 0:
-        raise ValueError("shapes do not fit in one hemisphere around their mean direction")
     x = ((px * e1[0] + py * e1[1] + pz * e1[2]) / dot).alias("longitude")
     y = ((px * e2[0] + py * e2[1] + pz * e2[2]) / dot).alias("latitude")
     return vertices.select(*[x if c == "longitude" else y if c == "latitude" else F.col(c) for c in vertices.columns])

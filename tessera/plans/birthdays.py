@@ -56,7 +56,7 @@ def birthday_unparsed_report_job(spark: SparkSession, tables_dir: str) -> DataFr
     return birthday_unparsed_report(read_table(spark, tables_dir, "birthdays_raw"))
 
 
-SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+SLASH_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def country_date_convention_learn(people: DataFrame) -> DataFrame:

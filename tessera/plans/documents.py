@@ -303,10 +303,13 @@ def page_outline_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def article_index(docs: DataFrame) -> DataFrame:
-    """Every article with its place in the home page list (latest first), title and link."""
+    """Every article with its place in the home page list (latest first), title and link.
+
+    An article whose title line holds only marks is listed by its name.
+    """
     blanks = F.lit(" \t\r")
     title = F.btrim(F.regexp_replace(F.btrim("title", blanks), r"^#+", ""), blanks)
-    articles = split_title(docs).select("name", "modified_at", title.alias("title"))
+    articles = split_title(docs).select("name", "modified_at", F.coalesce(F.nullif(title, F.lit("")), "name").alias("title"))
     ranked = number_rows(articles, [F.col("modified_at").desc(), F.col("name")], "position")
     href = F.concat(F.lit("../html/"), F.regexp_replace("name", r"\.md\z", ""), F.lit(".html"))
     return ranked.select("position", "name", "title", href.alias("href"))
@@ -332,7 +335,7 @@ def article_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 ARTICLE_INDEX_SQL = f"""
 WITH titles AS ({MARKDOWN_TITLES_SQL})
 SELECT row_number() OVER (ORDER BY modified_at DESC, name) AS position, name,
-       trim(ltrim(trim(title, chr(32) || chr(9) || chr(13)), '#'), chr(32) || chr(9) || chr(13)) AS title,
+       coalesce(nullif(trim(ltrim(trim(title, chr(32) || chr(9) || chr(13)), '#'), chr(32) || chr(9) || chr(13)), ''), name) AS title,
        '../html/' || CASE WHEN suffix(name, '.md') THEN left(name, length(name) - 3) ELSE name END || '.html' AS href
 FROM titles JOIN markdown_files USING (name)
 """

@@ -113,8 +113,11 @@ def region_overlap_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def region_overlap_spherical(vertices: DataFrame, cell: float | None = None) -> DataFrame:
     """As :func:`region_overlap_counts` with great-circle edges: vertices are
-    projected gnomonically about their mean direction, then joined planarly."""
-    projected = S.gnomonic(vertices, S.gnomonic_center(vertices))
+    projected gnomonically, then joined planarly.  Only valid rings take part,
+    and all of them must lie within one hemisphere."""
+    kept = S.valid_rings(vertices).select(*S.RING_KEY)
+    valid = materialize(vertices.join(kept, S.RING_KEY, "left_semi"), vertices.sparkSession, "valid_vertices")
+    projected = S.gnomonic(valid, S.gnomonic_center(valid))
     return overlap_counts(region_district_pairs(projected, cell))
 
 

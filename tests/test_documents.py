@@ -177,3 +177,10 @@ def test_rendered_structure(spark, text, html):
     # made-up documents for the test
     got = spark.createDataFrame([(text,)], "body string").select(D.render_body(F.col("body"))).first()[0]
     assert re.sub(r"\n+", "\n", got) == html
+
+
+def test_articles_without_a_title_are_listed_by_name(spark):
+    import datetime
+
+    docs = spark.createDataFrame([(n, t, datetime.datetime(2024, 1, 1)) for n, t in [("a.md", "# \nx"), ("b.md", "###"), ("c.md", "# ok")]], "name string, text string, modified_at timestamp_ntz")
+    assert {r.name: r.title for r in D.article_index(docs).collect()} == {"a.md": "a.md", "b.md": "b.md", "c.md": "ok"}

@@ -252,3 +252,15 @@ def test_very_small_and_large_coordinates_read_back(spark):
         assert [float(t) for t in texts] == values
         assert not any("e" in t.lower() or t.endswith(".0") for t in texts)
     spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_sphere_with_an_open_ring_and_uneven_shapes(spark):
+    # made-up rings: many districts crowded in one place, one region far from them, and an open ring behind them all
+    def square(x, y, size=1.0):
+        return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+
+    shapes = [("district", f"d{k}", square(k / 50, 0)) for k in range(40)] + [("region", "far", square(150, 5, 9)), ("district", "in", square(152, 7)), ("region", "near", square(0.1, 0.1))]
+    shapes.append(("district", "open", [(-100, 0), (-101, 0), (-101, 1), (-102, 5)]))
+    rows = [(layer, name, "", 0, k, float(x), float(y)) for layer, name, ring in shapes for k, (x, y) in enumerate(ring)]
+    vertices = spark.createDataFrame(rows, "layer string, shape_name string, shape_type string, part long, sequence_num long, longitude double, latitude double")
+    assert {tuple(r) for r in SH.region_overlap_spherical(vertices).collect()} == {("far", 1), ("near", 40)}
