@@ -131,17 +131,19 @@ def judge_documents(
     common = materialize(common, documents.sparkSession, "boilerplate-lines")
     measured = documents.withColumn("_words", _split_words(text))
     measured = measured.select("*", *[c.alias(n) for n, c in _measures(text, F.col("_words")).items()], _line_hashes(text).alias("_lines"))
-    removed = F.array_intersect("_lines.line", "_common")
-    lost = F.aggregate("_lines", F.lit(0), lambda a, x: a + F.when(F.array_contains("removed", x["line"]), x["n"]).otherwise(0))
+    # Found once for each document, also where a filter on the verdict repeats the expression.
+    own = _let(F.coalesce(F.array_intersect("_lines.line", "_common"), F.array().cast("array<long>")), lambda removed: F.struct(
+        F.when(F.size(removed) > 0, removed).alias("removed"),
+        F.aggregate("_lines", F.lit(0), lambda a, x: a + F.when(F.array_contains(removed, x["line"]), x["n"]).otherwise(0)).cast("long").alias("lost_words"),
+    ))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (
         measured.drop("_words").join(common, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("removed", F.when(F.size(removed) > 0, removed))
-        .withColumn("lost_words", F.when(F.col("removed").isNull(), 0).otherwise(lost).cast("long"))
+        .withColumn("_own", own).withColumns({c: F.col(f"_own.{c}") for c in ("removed", "lost_words")})
         .withColumn("base_failed", failed)
         # one expression: a condition in parts would be moved below the join and measure texts twice
         .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(F.col("lost_words") <= max_lost * F.col("n_words")))
-        .drop("_source", "_common", "_lines")
+        .drop("_source", "_common", "_lines", "_own")
     )
 
 
