@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import html
 import re
+import string
+from collections import defaultdict
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,9 @@ from tessera.llm.url_reputation import url_parts
 from tessera.operators.numbering import number_rows
 from tessera.session import read_table
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*>|[^<]+|<""", re.S)
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/<>"']*)""")
+_MARK = re.compile("""[>"']""")
+_TAG_STARTS = frozenset("/!?" + string.ascii_letters)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 ARTICLE = frozenset("article main".split())
@@ -53,13 +58,49 @@ def _is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     return any(FURNITURE_NAMES.intersection(re.split(r"[\W_]+", "".join(found).lower())) for found in _NAMES.findall(attributes))
 
 
+def _tag_ends(page: str) -> Callable[[int], tuple[int, bool]]:
+    """A function that finds the ``>`` of the tag at a place, asked for places in rising order.
+
+    It is the first one outside quotes, or where quotes stay open the first at
+    all (-1 if there is none); which of them is the second value.  What was
+    found is kept, so all answers together take time in proportion to the page.
+    """
+    ends: dict[int, int] = {}  # by the place of an opening quote
+    mark = close = -1  # the next mark and the next ">" from the last place on
+
+    def following(at: int) -> int:
+        found = _MARK.search(page, at)
+        return found.start() if found else len(page)
+
+    def end(at: int) -> tuple[int, bool]:
+        nonlocal mark, close
+        if mark < at:
+            mark = following(at)
+        place, passed = mark, []
+        while place < len(page) and page[place] != ">" and place not in ends:
+            passed.append(place)
+            quote = page.find(page[place], place + 1)
+            place = following(quote + 1) if quote >= 0 else len(page)
+        place = ends.get(place, place)
+        ends.update(dict.fromkeys(passed, place))
+        if place < len(page):
+            return place, True
+        if close < at and close != len(page):
+            close = page.find(">", at) % (len(page) + 1)
+        return (close if close < len(page) else -1), False
+
+    return end
+
+
 def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
     """``(text, in the article, furniture)`` of each text block in page order."""
     lines: list[tuple[str, bool, bool]] = []
     parts: list[str] = []
     open_elements: list[tuple[str, bool, bool]] = []  # name, in the article, furniture
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by name
     article = furniture = False
     page = page or ""
+    tag_end = _tag_ends(page)
     at = 0
 
     def end_block():
@@ -69,38 +110,60 @@ def text_lines(page: str | None) -> list[tuple[str, bool, bool]]:
                 lines.append((text, article, furniture))
             parts.clear()
 
-    while token := _TOKEN.match(page, at):
-        at = token.end()
-        name = token[2]
-        if name is None:
-            if token[0][0] != "<" or token[0] == "<":
-                parts.append(token[0])
+    def close_from(place: int):
+        for element in reversed(open_elements[place:]):
+            places[element[0]].pop()
+        del open_elements[place:]
+
+    while at < len(page):
+        start = page.find("<", at)
+        if start != at:
+            parts.append(page[at : start if start >= 0 else len(page)])
+            at = start if start >= 0 else len(page)
             continue
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            at = end + 3 if end >= 0 else len(page)
+            continue
+        end, quotes_closed = tag_end(at) if page[at + 1 : at + 2] in _TAG_STARTS else (-1, False)
+        if end < 0:
+            parts.append("<")
+            at += 1
+            continue
+        tag = _TAG.match(page, at)
+        if not tag or not quotes_closed:  # a declaration or broken markup, which ends at any ">"
+            at = page.find(">", at) + 1
+            continue
+        attributes = page[tag.end() : end]
+        at = end + 1
+        closing, name = tag.groups()
         name = name.lower()
         if name in BLOCKS:
             end_block()
         elif name in ("br", "td", "th"):
             parts.append(" ")
-        if token[1]:
-            names = [e[0] for e in open_elements]
-            if name in names:
-                if name not in BLOCKS and article != open_elements[len(names) - 1 - names[::-1].index(name)][1]:
+        if closing:
+            if places[name]:
+                place = places[name][-1]
+                if name not in BLOCKS and article != open_elements[place][1]:
                     continue  # a stray inline end does not close the article around it
                 end_block()
-                del open_elements[len(names) - 1 - names[::-1].index(name) :]
+                close_from(place)
         elif name in HIDDEN:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rf"</{re.escape(name)}\b", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 if end else 0
+            at = at or len(page)
             continue
-        elif name not in VOID and not token[3].endswith("/"):
+        elif name not in VOID and not attributes.endswith("/"):
             if name in CLOSED_BY_NEXT and open_elements and open_elements[-1][0] == name:
-                open_elements.pop()
+                close_from(len(open_elements) - 1)
                 article, furniture = open_elements[-1][1:] if open_elements else (False, False)
             inside = article or name in ARTICLE
-            odd = furniture or _is_furniture(name, token[3], article)
+            odd = furniture or _is_furniture(name, attributes, article)
             if (inside, odd) != (article, furniture):
                 end_block()
             if (inside, odd) != (article, furniture) or name in BLOCKS:
+                places[name].append(len(open_elements))
                 open_elements.append((name, inside, odd))
         article, furniture = open_elements[-1][1:] if open_elements else (False, False)
     end_block()
@@ -128,18 +191,17 @@ def hashes_outside(lines: list[tuple[str, bool, bool]]) -> list[int]:
 
 
 def _neighbours(pages: DataFrame) -> DataFrame:
-    """``(_page_id, neighbour)``: line hashes of the page with the nearest URL path on the same host."""
+    """``(_row, neighbour)``: line hashes of the page with the nearest URL path on the same host."""
 
     def summarise(batches):
         for batch in batches:
             found = [hashes_outside(text_lines(page.as_py())) for page in batch.column(3)]
-            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["page_id", "host", "path", "lines"])
+            yield pa.record_batch([*batch.columns[:3], pa.array(found, pa.list_(pa.int64()))], ["row", "host", "path", "lines"])
 
-    kind = pages.schema["page_id"].dataType.simpleString()
     host, path = url_parts(F.col("url"))
-    addressed = pages.select("page_id", host.alias("host"), path.alias("path"), "html")
-    lines = addressed.mapInArrow(summarise, f"page_id {kind}, host string, path string, lines array<long>")
-    ranked = number_rows(lines, [F.col("host"), F.col("path"), F.col("page_id"), F.col("lines")], "rank")
+    addressed = pages.select("row", host.alias("host"), path.alias("path"), "html")
+    lines = addressed.mapInArrow(summarise, "row long, host string, path string, lines array<long>")
+    ranked = number_rows(lines, [F.col("host"), F.col("path"), F.col("row"), F.col("lines")], "rank")
 
     def beside(name: str, step: int) -> DataFrame:
         return ranked.select((F.col("rank") + step).alias("rank"), F.struct("host", "path", "lines").alias(name))
@@ -147,7 +209,7 @@ def _neighbours(pages: DataFrame) -> DataFrame:
     both = ranked.join(beside("before", 1), "rank", "left").join(beside("after", -1), "rank", "left")
     distance = [F.when(F.col(f"{n}.host") == F.col("host"), F.levenshtein(f"{n}.path", "path")) for n in ("before", "after")]
     nearest = F.when(distance[0] <= F.coalesce(distance[1], distance[0]), F.col("before.lines")).when(distance[1].isNotNull(), F.col("after.lines"))
-    return both.groupBy(F.col("page_id").alias("_page_id")).agg(F.any_value(nearest).alias("neighbour"))
+    return both.groupBy(F.col("row").alias("_row")).agg(F.any_value(nearest).alias("neighbour"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -155,10 +217,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line feeds, white space inside one is a single space.
     A null or textless page has an empty text.  A page that is alone on its
-    host is judged by its elements only; so is the copy of a neighbour.
+    host is judged by its elements only; so is the copy of a neighbour.  Rows
+    that share a ``page_id`` are pages of their own, repeated rows give the same
+    text each.  Long and deeply nested pages take time in proportion to their length.
     """
-    pages = pages.select("page_id", "url", "html")
-    paired = pages.join(_neighbours(pages), F.col("page_id").eqNullSafe(F.col("_page_id")), "left").select("page_id", "url", "html", "neighbour")
+    pages = pages.select("page_id", "url", "html").withColumn("row", F.xxhash64("page_id", "url", "html"))
+    paired = pages.join(_neighbours(pages), F.col("row") == F.col("_row"), "left").select("page_id", "url", "html", "neighbour")
 
     def extract(batches):
         for batch in batches:

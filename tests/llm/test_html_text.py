@@ -1,5 +1,6 @@
 import random
 import re
+import time
 from html import unescape
 
 from tessera.llm import common_lines as C
@@ -65,3 +66,21 @@ def test_odd_markup():
     assert texts("<article><header><h1>T</h1></header><aside>no</aside>x</b></article><footer>f") == ["T", "x"]
     assert texts("<div id=sidebar>s</div><p class=\"lead\">t<") == ["t<"]
     assert texts("<p>" * 2000 + "deep") == ["deep"]
+
+
+def test_time_grows_with_the_length_of_odd_pages():
+    # Made up for the test: deep nesting, quotes and tags that stay open.
+    texts = lambda page: [t for t, _, furniture in H.text_lines(page) if not furniture]
+    started = time.monotonic()
+    assert texts("<div>" * 200_000 + "deep" + "</div>" * 200_000) == ["deep"]
+    assert texts("text<a '" * 100_001) == ["text<a '" * 100_001]
+    assert texts("<a" * 200_000) == ["<a" * 200_000]
+    assert texts("text<script>" + "</script" * 100_000) == ["text"]
+    assert texts("<b class=ad>" * 100_000 + "</i>" * 100_000 + "advert") == []
+    assert time.monotonic() - started < 60
+
+
+def test_pages_that_share_an_id_have_neighbours_of_their_own(spark):
+    rows = [(1, f"http://{host}.com/{k}", f"<p>{host} notice</p><p>{host} text {k}</p>") for host in "abc" for k in range(2)]
+    got = H.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in got) == sorted(f"{host} text {k}" for host in "abc" for k in range(2))
