@@ -426,3 +426,48 @@ FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
 GROUP BY ALL
 """
 )
+
+
+# --------------------------------------------------------------------------
+# Probable double charges
+
+
+def double_charges(payments: DataFrame, within_hours: int = 24) -> DataFrame:
+    """Payments whose customer paid the same amount at most ``within_hours`` before, each with that earlier payment.
+
+    Re-sent rows count once; payments without a readable time or a positive
+    amount don't count.  Time is cut into spans of ``within_hours``, and every
+    payment is also shown to the span after its own.  A group is thus one
+    span of a customer's equal amounts, however many payments a customer has.
+    """
+    seconds = within_hours * 3600
+    charges = dedup_payments(payments).where("payment_time IS NOT NULL AND amount_spent > 0").select(
+        "payment_id", "customer_id", "amount_spent", "payment_time",
+        F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', payment_time)").alias("_second"),
+    )
+    span = F.floor(F.col("_second") / seconds)
+    shown = charges.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn("_span", F.when(F.col("_own"), span).otherwise(span + 1))
+    order = Window.partitionBy("customer_id", "amount_spent", "_span").orderBy("_second", "payment_id")
+    apart = F.col("_second") - F.lag("_second").over(order)
+    found = shown.withColumns({"previous_payment_id": F.lag("payment_id").over(order), "seconds_apart": apart})
+    return found.where(F.col("_own") & (F.col("seconds_apart") <= seconds)).select(
+        "payment_id", "customer_id", "amount_spent", "payment_time", "previous_payment_id", "seconds_apart"
+    )
+
+
+def double_charges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_charges(read_table(spark, tables_dir, "payments"))
+
+
+DOUBLE_CHARGES_SQL = (
+    _CLEAN_SQL
+    + """
+, charges AS (
+  SELECT payment_id, customer_id, amount_spent, t AS payment_time, lag(payment_id) OVER w AS previous_payment_id,
+         CAST(epoch(t) - epoch(lag(t) OVER w) AS BIGINT) AS seconds_apart
+  FROM clean WHERE t IS NOT NULL AND amount_spent > 0
+  WINDOW w AS (PARTITION BY customer_id, amount_spent ORDER BY t, payment_id)
+)
+SELECT * FROM charges WHERE seconds_apart <= 86400
+"""
+)

@@ -17,6 +17,7 @@ ORACLES = [
     ("payer_cohort_retention_job", P.PAYER_COHORT_RETENTION_SQL),
     ("payments_global_numbering_job", P.PAYMENTS_GLOBAL_NUMBERING_SQL),
     ("payments_late_arrivals_job", P.PAYMENTS_LATE_ARRIVALS_SQL),
+    ("double_charges_job", P.DOUBLE_CHARGES_SQL),
 ]
 
 
@@ -113,3 +114,12 @@ def test_session_time_zone_does_not_matter(spark, sf001, job, sql):
         assert_same_as_sql(getattr(P, job)(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_double_charges_at_the_edges_of_a_day(spark):
+    at = ["2021-01-01 00:00:00", "2021-01-02 00:00:00", "2021-01-03 00:00:01", "2021-01-03 23:59:59", "2021-01-04 00:00:01", "2021-01-04 00:00:01"]
+    rows = [(k, 1, t, 5) for k, t in enumerate(at)] * 2 + [(10, 1, at[0], 6), (11, 2, at[0], 5), (12, 1, at[0], -5), (13, 1, at[1], -5), (14, 1, None, 5)]
+    payments = spark.createDataFrame(rows, "payment_id long, customer_id long, payment_date string, amount_spent int")
+    payments = payments.selectExpr("payment_id", "customer_id", "payment_date", "CAST(amount_spent AS decimal(12,2)) AS amount_spent", "TIMESTAMP_NTZ '2021-02-01 00:00:00' AS loaded_at")
+    got = P.double_charges(payments).select("payment_id", "previous_payment_id", "seconds_apart").collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 86400), (3, 2, 86398), (4, 3, 2), (5, 4, 0)]
