@@ -22,8 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.spatial import edges
+from tessera.session import materialize
 
 MOST_LINES = 2000  # of the grid in either direction
+LOT_ROWS = 10_000  # edges of a cell measured in one go
 _RING = ["layer", "shape_name", "part"]
 _ENDS = ["x1", "y1", "x2", "y2"]
 
@@ -114,8 +116,8 @@ def _crossings(x1, y1, x2, y2) -> np.ndarray:
     return np.concatenate([np.zeros(0), *found])
 
 
-def _cover(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], np.ndarray, np.ndarray]:
-    """The shapes in a cell, small areas that divide it, and which shape covers which: ``(shapes, areas, covered)``."""
+def _clipped(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], tuple[np.ndarray, ...], float]:
+    """The shapes in a cell, the parts of their edges in it, and its top: ``(shapes, (shape, ring, x1, y1, x2, y2), top)``."""
     column, row = rows["column"][0].as_py(), rows["row"][0].as_py()
     left, right, bottom, top = column * size, (column + 1) * size, row * size, (row + 1) * size
     names = list(zip(*(rows[c].to_pylist() for c in _RING)))
@@ -124,7 +126,13 @@ def _cover(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], np.ndarr
     shape_of = np.array([shapes[r[:2]] for r in rings])
     numbered = rows.append_column("ring", pa.array([rings[n] for n in names], pa.int64()))
     numbered = pa.table({c: numbered[c].fill_null(float("nan")) if c in _ENDS else numbered[c].fill_null(0) for c in ("ring", *_ENDS, "row1", "row2")})
-    ring, x1, y1, x2, y2 = _pieces(numbered, row, left, right, bottom, top)
+    ring, *ends = _pieces(numbered, row, left, right, bottom, top)
+    return list(shapes), (shape_of[ring], ring, *ends), top
+
+
+def _cover(pieces: tuple[np.ndarray, ...], top: float) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Small areas that divide a cell, and which of them each shape covers: ``(areas, covered)``."""
+    shape, ring, x1, y1, x2, y2 = pieces
     cuts = np.unique(np.concatenate([x1, x2, _crossings(x1, y1, x2, y2)]))
     first, last = np.searchsorted(cuts, x1), np.searchsorted(cuts, x2)
     times = last - first
@@ -133,7 +141,7 @@ def _cover(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], np.ndarr
     middle = (cuts[slab] + cuts[np.minimum(slab + 1, len(cuts) - 1)]) / 2
     y = y1[piece] + (y2[piece] - y1[piece]) * ((middle - x1[piece]) / (x2[piece] - x1[piece]))
     order = np.lexsort((y, slab))
-    slab, y, ring = slab[order], y[order], ring[piece[order]]
+    slab, y, ring, shape = slab[order], y[order], ring[piece[order]], shape[piece[order]]
     starts = np.append(True, slab[1:] != slab[:-1])[: len(slab)]
     above = np.append(np.where(starts[1:], top, y[1:]), top)[: len(slab)]
     areas = (above - y) * (cuts[np.minimum(slab + 1, len(cuts) - 1)] - cuts[slab])
@@ -144,12 +152,12 @@ def _cover(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], np.ndarr
     place = np.arange(len(slab)) - np.flatnonzero(new)[np.cumsum(new) - 1] if len(slab) else np.zeros(0, np.int64)
     opens = np.empty(len(slab), np.int64)
     opens[by_ring] = 1 - 2 * (place % 2)
-    covered = np.zeros((len(shapes), len(slab)), bool)
     begin = np.flatnonzero(starts)[np.cumsum(starts) - 1] if len(slab) else np.zeros(0, np.int64)
-    for s in range(len(shapes)):
-        depth = np.concatenate([[0], np.cumsum(np.where(shape_of[ring] == s, opens, 0))])
+    covered = {}
+    for s in np.unique(shape).tolist():
+        depth = np.concatenate([[0], np.cumsum(np.where(shape == s, opens, 0))])
         covered[s] = depth[1:] > depth[begin]
-    return list(shapes), areas, covered
+    return areas, covered
 
 
 def shared_areas(rings: DataFrame, layer: str, other: str, size: float | None = None) -> DataFrame:
@@ -163,17 +171,29 @@ def shared_areas(rings: DataFrame, layer: str, other: str, size: float | None =
     size = size or cell_size(rings, layer)
 
     def measure(rows: pa.Table) -> pa.Table:
-        shapes, areas, covered = _cover(rows, size)
+        shapes, pieces, top = _clipped(rows, size)
+        order = np.argsort(pieces[0], kind="stable")
+        pieces = [p[order] for p in pieces]
+        bounds = np.searchsorted(pieces[0], np.arange(len(shapes) + 1))
+        others = [p[np.array([kind == other for kind, _ in shapes])[pieces[0]]] for p in pieces]
         found = []
-        for (kind, name), own in zip(shapes, covered):
-            if kind == layer:
-                part = np.where(own, areas, 0.0)
-                found.append((name, None, part.sum()))
-                found += [(name, n, part[c].sum()) for (k, n), c in zip(shapes, covered) if k == other]
+        for s, (kind, name) in enumerate(shapes):
+            if kind == layer and bounds[s] < bounds[s + 1]:
+                own = [p[bounds[s] : bounds[s + 1]] for p in pieces]
+                near = (others[2] < own[4].max()) & (others[4] > own[2].min())
+                areas, covered = _cover(tuple(np.concatenate([a, b[near]]) for a, b in zip(own, others)), top)
+                part = np.where(covered[s], areas, 0.0)
+                found += [(name, None if o == s else shapes[o][1], part[c].sum()) for o, c in covered.items()]
         names, others, sizes = zip(*[f for f in found if f[2] > 0]) if any(f[2] > 0 for f in found) else ((), (), ())
         return pa.table({"shape_name": pa.array(names, pa.string()), "other_name": pa.array(others, pa.string()), "area": pa.array(sizes, pa.float64())})
 
-    parts = _cells(rings, size).groupBy("column", "row").applyInArrow(measure, "shape_name string, other_name string, area double")
+    # A crowded cell is dealt out in lots of its shapes, each with all that the other layer has there.
+    cells = materialize(_cells(rings.where(F.col("layer").isin(layer, other)), size), rings.sparkSession, "cells")
+    own = cells.where(F.col("layer") == layer)
+    lots = own.groupBy("column", "row").agg(F.ceil(F.count(F.lit(1)) / LOT_ROWS).alias("lots"))
+    own = own.join(lots, ["column", "row"]).withColumn("lot", F.pmod(F.xxhash64("shape_name"), "lots")).drop("lots")
+    beside = cells.where(F.col("layer") == other).join(lots, ["column", "row"]).withColumn("lot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lots") - 1))).drop("lots")
+    parts = own.unionByName(beside).groupBy("column", "row", "lot").applyInArrow(measure, "shape_name string, other_name string, area double")
     return parts.groupBy("shape_name", "other_name").agg(F.sum("area").alias("area"))
 
 
@@ -183,9 +203,10 @@ def coverage(rings: DataFrame, layer: str, by: str, size: float | None = None) -
     size = size or cell_size(rings, by)
 
     def measure(rows: pa.Table) -> pa.Table:
-        shapes, areas, covered = _cover(rows, size)
-        times = sum((c.astype(np.int64) for (kind, _), c in zip(shapes, covered) if kind == by), np.zeros(len(areas), np.int64))
-        found = [(name, areas[c].sum(), areas[c & (times == 0)].sum(), areas[c & (times > 1)].sum()) for (kind, name), c in zip(shapes, covered) if kind == layer]
+        shapes, pieces, top = _clipped(rows, size)
+        areas, covered = _cover(pieces, top)
+        times = sum((c.astype(np.int64) for s, c in covered.items() if shapes[s][0] == by), np.zeros(len(areas), np.int64))
+        found = [(shapes[s][1], areas[c].sum(), areas[c & (times == 0)].sum(), areas[c & (times > 1)].sum()) for s, c in covered.items() if shapes[s][0] == layer]
         columns = list(zip(*found)) or [()] * 4
         types = [pa.string(), *[pa.float64()] * 3]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["shape_name", "area", "bare", "double"])

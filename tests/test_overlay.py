@@ -126,3 +126,11 @@ def test_grid_does_not_matter(spark, tables, request):
         for name, row in rows[0].items():
             for a, b in zip(row, rows[1][name]):
                 assert a == b or a == pytest.approx(b, abs=1e-9)
+
+
+def test_many_districts_over_the_same_place(spark):
+    shapes = {("region", "west"): [_square(-10, -5, 10)], ("region", "east"): [_square(0, -5, 10)]}
+    middles = {f"d{k}": k / 3000 for k in range(1, 3000)}
+    shapes |= {("district", name): [[(x - 1, 0), (x, 1), (x + 1, 0), (x, -1), (x - 1, 0)]] for name, x in middles.items()}
+    got = {r.district_name: (r.home_region, r.share) for r in SH.district_home_region(_vertices(spark, shapes)).collect()}
+    assert got == {name: ("east", pytest.approx(1 - (1 - x) ** 2 / 2, abs=1e-9)) for name, x in middles.items()}
