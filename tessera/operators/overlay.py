@@ -14,6 +14,8 @@ ring, and a shape covers whatever one of its rings covers.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.spatial import edges
+from tessera.operators import spatial as S
 from tessera.session import materialize
 
 MOST_LINES = 2000  # of the grid in either direction
@@ -51,7 +53,7 @@ def _cells(rings: DataFrame, size: float) -> DataFrame:
 
     Rows without an edge say that the ring covers the cell's lower left corner.
     """
-    e = rings.select(*_RING, F.explode(edges(F.col("pts"))).alias("e")).select(*_RING, "e.*")
+    e = rings.select(*_RING, F.explode(S.edges(F.col("pts"))).alias("e")).select(*_RING, "e.*")
     flip = F.col("x1") > F.col("x2")
     pairs = [("x1", "x2"), ("y1", "y2"), ("x2", "x1"), ("y2", "y1")]
     e = e.select(*_RING, *[F.when(flip, F.col(b)).otherwise(F.col(a)).alias(f"_{a}") for a, b in pairs])
@@ -130,8 +132,8 @@ def _clipped(rows: pa.Table, size: float) -> tuple[list[tuple[str, str]], tuple[
     return list(shapes), (shape_of[ring], ring, *ends), top
 
 
-def _cover(pieces: tuple[np.ndarray, ...], top: float) -> tuple[np.ndarray, dict[int, np.ndarray]]:
-    """Small areas that divide a cell, and which of them each shape covers: ``(areas, covered)``."""
+def _cover(pieces: tuple[np.ndarray, ...], top: float) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+    """Small areas that divide a cell, and a function giving how many of the chosen shapes cover each of them."""
     shape, ring, x1, y1, x2, y2 = pieces
     cuts = np.unique(np.concatenate([x1, x2, _crossings(x1, y1, x2, y2)]))
     first, last = np.searchsorted(cuts, x1), np.searchsorted(cuts, x2)
@@ -153,11 +155,21 @@ def _cover(pieces: tuple[np.ndarray, ...], top: float) -> tuple[np.ndarray, dict
     opens = np.empty(len(slab), np.int64)
     opens[by_ring] = 1 - 2 * (place % 2)
     begin = np.flatnonzero(starts)[np.cumsum(starts) - 1] if len(slab) else np.zeros(0, np.int64)
-    covered = {}
-    for s in np.unique(shape).tolist():
-        depth = np.concatenate([[0], np.cumsum(np.where(shape == s, opens, 0))])
-        covered[s] = depth[1:] > depth[begin]
-    return areas, covered
+
+    # A shape begins to cover with the first of its rings that opens, and ends with the last that closes.
+    by_shape = np.lexsort((np.arange(len(slab)), shape, slab))
+    new = np.append(True, (shape[by_shape][1:] != shape[by_shape][:-1]) | (slab[by_shape][1:] != slab[by_shape][:-1]))[: len(slab)]
+    depth = np.concatenate([[0], np.cumsum(opens[by_shape])])
+    inside = depth[1:] > depth[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(slab) else np.zeros(0, bool)
+    before = np.append(False, inside[:-1])[: len(slab)] & ~new
+    turns = np.empty(len(slab), np.int64)
+    turns[by_shape] = inside.astype(np.int64) - before
+
+    def times(chosen: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(np.where(chosen[shape], turns, 0))])
+        return total[1:] - total[begin]
+
+    return areas, times
 
 
 def shared_areas(rings: DataFrame, layer: str, other: str, size: float | None = None) -> DataFrame:
@@ -174,6 +186,7 @@ def shared_areas(rings: DataFrame, layer: str, other: str, size: float | None =
         shapes, pieces, top = _clipped(rows, size)
         order = np.argsort(pieces[0], kind="stable")
         pieces = [p[order] for p in pieces]
+        each = np.arange(len(shapes))
         bounds = np.searchsorted(pieces[0], np.arange(len(shapes) + 1))
         others = [p[np.array([kind == other for kind, _ in shapes])[pieces[0]]] for p in pieces]
         found = []
@@ -181,9 +194,10 @@ def shared_areas(rings: DataFrame, layer: str, other: str, size: float | None =
             if kind == layer and bounds[s] < bounds[s + 1]:
                 own = [p[bounds[s] : bounds[s + 1]] for p in pieces]
                 near = (others[2] < own[4].max()) & (others[4] > own[2].min())
-                areas, covered = _cover(tuple(np.concatenate([a, b[near]]) for a, b in zip(own, others)), top)
-                part = np.where(covered[s], areas, 0.0)
-                found += [(name, None if o == s else shapes[o][1], part[c].sum()) for o, c in covered.items()]
+                areas, times = _cover(tuple(np.concatenate([a, b[near]]) for a, b in zip(own, others)), top)
+                part = np.where(times(each == s) > 0, areas, 0.0)
+                found.append((name, None, part.sum()))
+                found += [(name, shapes[o][1], part[times(each == o) > 0].sum()) for o in np.unique(others[0][near]).tolist()]
         names, others, sizes = zip(*[f for f in found if f[2] > 0]) if any(f[2] > 0 for f in found) else ((), (), ())
         return pa.table({"shape_name": pa.array(names, pa.string()), "other_name": pa.array(others, pa.string()), "area": pa.array(sizes, pa.float64())})
 
@@ -201,18 +215,45 @@ def coverage(rings: DataFrame, layer: str, by: str, size: float | None = None) -
     """``(shape_name, area, bare, double)`` of the layer's shapes: the area covered, and how much of
     it no shape of the layer ``by`` covers, or several."""
     size = size or cell_size(rings, by)
+    parts, crowded = [], None
+    for depth in range(S.DEPTH):
+        near = rings if crowded is None else S.rings_near(rings, size * S.SPLIT, crowded)
+        held, rows = S.ring_cells(near.where(F.col("layer") == by), size), _cells(near, size)
+        if crowded is not None:
+            held, rows = S.parts_of(held, crowded), S.parts_of(rows, crowded, "column", "row")
+        # What else lies in a cell that two shapes cover makes no difference.
+        whole = F.when(F.col("whole"), F.col("shape_name"))
+        known = held.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.min(whole) < F.max(whole), F.lit(False)).alias("twice"))
+        split = ~F.col("twice") & (F.col("n") > S.MOST_RINGS) & F.lit(depth < S.DEPTH - 1)
+        known = materialize(known.select("cx", "cy", "twice", split.alias("split")), rings.sparkSession, "cells")
+        rows = rows.join(known.withColumnsRenamed({"cx": "column", "cy": "row"}), ["column", "row"], "left").fillna(False, ["twice", "split"])
+        rows = rows.where(~F.col("split") & ((F.col("layer") == layer) | ~F.col("twice")))
+        parts.append(rows.groupBy("column", "row").applyInArrow(_coverage_in(layer, by, size), "shape_name string, area double, bare double, double double"))
+        crowded = known.where("split").select("cx", "cy")
+        if crowded.isEmpty():
+            break
+        size /= S.SPLIT
+    return reduce(DataFrame.unionByName, parts).groupBy("shape_name").agg(*[F.sum(c).alias(c) for c in ("area", "bare", "double")])
+
+
+def _coverage_in(layer: str, by: str, size: float) -> Callable[[pa.Table], pa.Table]:
+    """A function that finds a cell's part of :func:`coverage`."""
 
     def measure(rows: pa.Table) -> pa.Table:
-        shapes, pieces, top = _clipped(rows, size)
-        areas, covered = _cover(pieces, top)
-        times = sum((c.astype(np.int64) for s, c in covered.items() if shapes[s][0] == by), np.zeros(len(areas), np.int64))
-        found = [(shapes[s][1], areas[c].sum(), areas[c & (times == 0)].sum(), areas[c & (times > 1)].sum()) for s, c in covered.items() if shapes[s][0] == layer]
+        found = []
+        if layer in rows["layer"].unique().to_pylist():
+            shapes, pieces, top = _clipped(rows, size)
+            areas, times = _cover(pieces, top)
+            held = times(np.array([kind == by for kind, _ in shapes])) + (2 if rows["twice"][0].as_py() else 0)
+            for s, (kind, name) in enumerate(shapes):
+                if kind == layer:
+                    own = np.where(times(np.arange(len(shapes)) == s) > 0, areas, 0.0)
+                    found.append((name, own.sum(), own[held == 0].sum(), own[held > 1].sum()))
         columns = list(zip(*found)) or [()] * 4
         types = [pa.string(), *[pa.float64()] * 3]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], ["shape_name", "area", "bare", "double"])
 
-    parts = _cells(rings, size).groupBy("column", "row").applyInArrow(measure, "shape_name string, area double, bare double, double double")
-    return parts.groupBy("shape_name").agg(*[F.sum(c).alias(c) for c in ("area", "bare", "double")])
+    return measure
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

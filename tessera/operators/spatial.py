@@ -25,10 +25,13 @@ straight lines, and the planar test is applied to the projected rings.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 RING_KEY = ["layer", "shape_name", "part"]
 
 
@@ -235,7 +238,11 @@ def candidate_pairs(left: DataFrame, right: DataFrame, size: float, same_side: b
 
 def meeting_rings(left: DataFrame, right: DataFrame, size: float, same_side: bool = False) -> DataFrame:
     """Pairs of rings (with their keys) whose polygons meet."""
-    pairs = candidate_pairs(left, right, size, same_side)
+    return meeting(candidate_pairs(left, right, size, same_side), left, right)
+
+
+def meeting(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Those of the pairs ``(l_id, r_id)`` whose polygons meet, with the rings' keys."""
     geo = ["ring_id", "layer", "shape_name", "part", "pts", "min_lon", "max_lon", "min_lat", "max_lat"]
     lg = left.select(F.col("ring_id").alias("l_id"), F.struct(*geo).alias("l"))
     rg = right.select(F.col("ring_id").alias("r_id"), F.struct(*geo).alias("r"))
@@ -246,6 +253,82 @@ def meeting_rings(left: DataFrame, right: DataFrame, size: float, same_side: boo
     )
 
 
+# --------------------------------------------------------------------------
+# Crowded places
+#
+# Where many rings lie over each other, pairs grow with the square of their
+# number.  There the grid is made finer until a ring covers a whole cell, which
+# settles how the others in that cell are connected.
+
+SPLIT = 4  # finer cells along each side of a crowded one
+MOST_RINGS = 50  # in a cell that is not split
+DEPTH = 4  # grids, each finer than the one before
+
+
+def _box_cells(r: DataFrame, size: float) -> DataFrame:
+    x = F.sequence(F.floor(F.col("min_lon") / size), F.floor(F.col("max_lon") / size))
+    y = F.sequence(F.floor(F.col("min_lat") / size), F.floor(F.col("max_lat") / size))
+    return r.withColumn("cx", F.explode(x)).withColumn("cy", F.explode(y))
+
+
+def rings_near(r: DataFrame, size: float, cells: DataFrame) -> DataFrame:
+    """The rings whose bounding boxes meet one of the cells ``(cx, cy)``."""
+    boxes = _box_cells(r.select(*RING_KEY, "min_lon", "max_lon", "min_lat", "max_lat"), size)
+    return r.join(boxes.join(cells, ["cx", "cy"], "left_semi").select(*RING_KEY).distinct(), RING_KEY, "left_semi")
+
+
+def parts_of(rows: DataFrame, cells: DataFrame, cx: str = "cx", cy: str = "cy") -> DataFrame:
+    """The rows whose cells are parts of the given coarser cells."""
+    coarse = cells.select(F.col("cx").alias("_cx"), F.col("cy").alias("_cy"))
+    return rows.join(coarse, (F.floor(F.col(cx) / SPLIT) == F.col("_cx")) & (F.floor(F.col(cy) / SPLIT) == F.col("_cy")), "left_semi")
+
+
+def ring_cells(r: DataFrame, size: float) -> DataFrame:
+    """Each ring's row for every cell that its bounding box meets, without its
+    vertices; ``whole`` if the ring surrounds the cell."""
+    c = _box_cells(r.withColumn("_edges", edges(F.col("pts"))).drop("pts"), size)
+    margin = size * 1e-9
+    box = [F.col("cx") * size - margin, (F.col("cx") + 1) * size + margin, F.col("cy") * size - margin, (F.col("cy") + 1) * size + margin]
+    crossed = F.size(_edges_in_box(F.col("_edges"), *box)) > 0
+    inside = _inside_or_on((F.col("cx") + 0.5) * size, (F.col("cy") + 0.5) * size, F.col("_edges"))
+    return c.withColumn("whole", F.when(crossed, False).otherwise(inside)).drop("_edges")
+
+
+def connecting_pairs(r: DataFrame, size: float) -> tuple[DataFrame, DataFrame]:
+    """Enough pairs ``(l_id, l_name, r_id, r_name)`` to connect all rings that
+    meet, directly or through others: those that certainly meet, and those
+    still to be tested.
+
+    If a ring surrounds a cell, whatever meets there also meets that ring, so
+    each other ring of the cell is paired with it alone.
+    """
+    spark, sure, maybe, crowded = r.sparkSession, [], [], None
+    for depth in range(DEPTH):
+        near = r if crowded is None else rings_near(r, size * SPLIT, crowded)
+        cells = ring_cells(near.select("ring_id", "shape_name", "pts", "min_lon", "max_lon", "min_lat", "max_lat"), size)
+        cells = materialize(cells if crowded is None else parts_of(cells, crowded), spark, "ring_cells")
+        extent = F.col("max_lon") - F.col("min_lon")
+        cover = F.max(F.when(F.col("whole"), F.struct(extent.alias("extent"), "ring_id", "shape_name"))).alias("cover")
+        known = materialize(cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"), cover), spark, "cells")
+
+        covered = known.where("cover IS NOT NULL").select("cx", "cy", F.col("cover.ring_id").alias("l_id"), F.col("cover.shape_name").alias("l_name"))
+        spokes = cells.join(covered, ["cx", "cy"]).where("ring_id <> l_id").select("l_id", "l_name", F.col("ring_id").alias("r_id"), F.col("shape_name").alias("r_name"), "whole")
+        sure.append(spokes.where("whole").drop("whole"))
+        maybe.append(spokes.where("NOT whole").drop("whole"))
+
+        last = depth == DEPTH - 1
+        few = cells.join(known.where(F.col("cover").isNull() & (F.lit(last) | (F.col("n") <= MOST_RINGS))), ["cx", "cy"], "left_semi")
+        a, b = (few.select("cx", "cy", *[F.col(c).alias(f"{side}_{n}") for c, n in (("ring_id", "id"), ("shape_name", "name"), *[(m, m) for m in ("min_lon", "max_lon", "min_lat", "max_lat")])]) for side in "lr")
+        overlap = "l_id < r_id AND l_min_lon <= r_max_lon AND r_min_lon <= l_max_lon AND l_min_lat <= r_max_lat AND r_min_lat <= l_max_lat"
+        maybe.append(a.join(b, ["cx", "cy"]).where(overlap).select("l_id", "l_name", "r_id", "r_name"))
+
+        crowded = known.where(F.col("cover").isNull() & (F.col("n") > MOST_RINGS)).select("cx", "cy")
+        if last or crowded.isEmpty():
+            break
+        size /= SPLIT
+    return tuple(reduce(DataFrame.unionByName, pairs).distinct() for pairs in (sure, maybe))
+
+
 # --------------------------------------------------------------------------
 # Sphere
 

@@ -134,3 +134,10 @@ def test_many_districts_over_the_same_place(spark):
     shapes |= {("district", name): [[(x - 1, 0), (x, 1), (x + 1, 0), (x, -1), (x - 1, 0)]] for name, x in middles.items()}
     got = {r.district_name: (r.home_region, r.share) for r in SH.district_home_region(_vertices(spark, shapes)).collect()}
     assert got == {name: ("east", pytest.approx(1 - (1 - x) ** 2 / 2, abs=1e-9)) for name, x in middles.items()}
+
+
+def test_coverage_by_many_districts_over_the_same_place(spark):
+    shapes = {("region", "inside"): [_square(0.95, 0.6, 0.1)], ("region", "apart"): [_square(5, 5)]}
+    shapes |= {("district", f"d{k}"): [_square(k / 3000, k * 37 % 3000 / 6000)] for k in range(3000)}
+    got = {r.region_name: tuple(round(x, 9) for x in r[1:]) for r in SH.region_coverage(_vertices(spark, shapes)).collect()}
+    assert got == {"inside": (0.01, 0, 1), "apart": (1, 1, 0)}
