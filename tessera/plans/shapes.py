@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import overlay
 from tessera.operators import spatial as S
-from tessera.operators.components import connected_components
+from tessera.operators.components import connected_components, star_links
 from tessera.session import materialize, read_table
 
 REGION, DISTRICT = "region", "district"
@@ -131,10 +131,18 @@ def district_adjacency_components(vertices: DataFrame, cell: float | None = None
     valid = stored_rings(vertices)
     size = cell or grid_size(valid)
     districts = valid.where(F.col("layer") == DISTRICT)
-    met = S.meeting_rings(districts, districts, size, same_side=True)
-    links = met.where(F.col("l_name") != F.col("r_name")).select(F.col("l_name").alias("a"), F.col("r_name").alias("b")).distinct()
+    sure, maybe = S.connecting_pairs(districts, size)
     nodes = districts.select(F.col("shape_name").alias("node")).distinct()
-    comp = connected_components(nodes, links)
+    first = materialize(connected_components(nodes, sure.select(F.col("l_name").alias("a"), F.col("r_name").alias("b"))), vertices.sparkSession, "clusters")
+
+    # Only pairs from different clusters still have to be tested.
+    for side in "lr":
+        maybe = maybe.join(first.select(F.col("node").alias(f"{side}_name"), F.col("component").alias(f"{side}_cluster")), f"{side}_name")
+    met = S.meeting(maybe.where("l_cluster <> r_cluster").select("l_id", "r_id"), districts, districts)
+    links = met.select(F.col("l_name").alias("node"), "r_name").join(first, "node").select(F.col("component").alias("a"), F.col("r_name").alias("node"))
+    links = links.join(first, "node").select("a", F.col("component").alias("b"))
+    merged = star_links(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    comp = first.join(merged, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("district_name"), "component", "size")
 

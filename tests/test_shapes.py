@@ -264,3 +264,20 @@ def test_sphere_with_an_open_ring_and_uneven_shapes(spark):
     rows = [(layer, name, "", 0, k, float(x), float(y)) for layer, name, ring in shapes for k, (x, y) in enumerate(ring)]
     vertices = spark.createDataFrame(rows, "layer string, shape_name string, shape_type string, part long, sequence_num long, longitude double, latitude double")
     assert {tuple(r) for r in SH.region_overlap_spherical(vertices).collect()} == {("far", 1), ("near", 40)}
+
+
+def test_clusters_of_many_districts_need_few_pairs(spark, monkeypatch):
+    def square(x, y, size):
+        return [(x, y), (x + size, y), (x + size, y + size), (x, y + size), (x, y)]
+
+    shapes = {f"m{k:03}": square(k / 600, k % 7 / 10, 1.0) for k in range(600)}
+    shapes |= {"small": square(1.01, 0.81, 0.001), "corner": square(-1.0, -1.0, 1.0), "apart": square(-0.5, 0.25, 0.4), "far": square(9.0, 9.0, 1.0), "far too": square(9.25, 9.25, 0.5)}
+    rows = [("district", name, None, 0, i, float(x), float(y)) for name, ring in shapes.items() for i, (x, y) in enumerate(ring, 1)]
+    vertices = spark.createDataFrame(rows, "layer string, shape_name string, shape_type string, part long, sequence_num long, longitude double, latitude double")
+    tested, meeting = [], S.meeting
+    monkeypatch.setattr(S, "meeting", lambda pairs, *sides: tested.append(pairs.count()) or meeting(pairs, *sides))
+    got = {r.district_name: (r.component, r.size) for r in SH.district_adjacency_components(vertices).collect()}
+    assert got == {name: ("corner", 602) for name in shapes if name[0] == "m" or name in ("small", "corner")} | {
+        "apart": ("apart", 1), "far": ("far", 2), "far too": ("far", 2),
+    }
+    assert sum(tested) < 10 * len(shapes)  # of 180,000
