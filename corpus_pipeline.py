@@ -35,8 +35,7 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     lines are no boilerplate, and one of each class is to stay.
     """
     docs = _tagged(docs)
-    alike = ngram_join.duplicate_classes(docs)
-    return _untagged(quality_rules.without_boilerplate(quality_rules.judge_documents(docs, alike=alike)))
+    return _untagged(quality_rules.without_boilerplate(quality_rules.judge_documents(docs, alike=quality_rules.near_copies(docs))))
 
 
 def select_by_grade(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ removed; a document that loses most of its words to that is rejected.
 
 A text that was copied a thousand times shares all its lines with its copies
 without being boilerplate.  So documents with the same lines count as one, and
-so do near copies where the caller knows them.
+so do near copies where the caller knows them; :func:`near_copies` finds them.
 
 Everything is column expressions; only line hashes and counts are shuffled.
 """
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.components import star_links
 from tessera.session import materialize, read_table
 
 MIN_WORDS = 10
@@ -25,6 +26,8 @@ PHRASE_WORDS = 5
 LINE_LIMIT = 20  # documents of one source that may share a line, at least ...
 LINE_SHARE = 0.002  # ... or this part of the source's documents
 MAX_LOST = 0.5  # part of the words that a document may lose with its boilerplate
+SIMILARITY = 0.8  # part of their phrases that near copies share
+SKETCH = 10  # phrases by which a text looks for its near copies
 
 _SPACE = r"[ \t-\r]+"
 _WORDED = r"[^ \t-\r]"
@@ -39,11 +42,13 @@ def _split_words(text: Column) -> Column:
     return F.filter(F.split(text, _SPACE), lambda w: w != "")
 
 
+def _phrases(words: Column, size: int = PHRASE_WORDS) -> Column:
+    """Hashes of all runs of ``size`` words; fewer words are one run."""
+    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(1))), lambda k: F.xxhash64(*[F.get(words, k + (j - 1)) for j in range(size)]))
+
+
 def repeated_words(words: Column, size: int = PHRASE_WORDS) -> Column:
     """How many words lie in a run of ``size`` words that the text holds more than once."""
-    def phrases(words: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(words) - (size - 1)), lambda k: F.xxhash64(*[F.get(words, k + (j - 1)) for j in range(size)]))
-
     def covered(hashes: Column) -> Column:
         # Sorted with their places, equal phrases stand side by side.
         placed = F.array_sort(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
@@ -55,7 +60,7 @@ def repeated_words(words: Column, size: int = PHRASE_WORDS) -> Column:
             ),
         )
 
-    count = _let(_let(words, phrases), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
+    count = _let(_let(words, lambda w: _phrases(w, size)), lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(covered(h)))
     return F.when(F.size(words) > size, count).otherwise(F.lit(0)).cast("long")
 
 
@@ -102,6 +107,36 @@ def boilerplate_lines(documents: DataFrame, least: int = LINE_LIMIT, share: floa
     return often.select("source", "line")
 
 
+def near_copies(documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE, similarity: float = SIMILARITY) -> DataFrame:
+    """``(doc_id, class_id)``: the class of near copies of every row of ``documents(doc_id, text, source)``.
+
+    Only texts with a line that too many different texts hold are compared, as
+    no other class changes what is boilerplate.  Texts that share one of their
+    smallest phrase hashes are each compared with two of them, on all phrases,
+    so the work grows with the number of texts, however many are alike.
+    """
+    spark = documents.sparkSession
+    text = F.coalesce("text", F.lit(""))
+    hashed = documents.select("doc_id", "source", F.xxhash64(text).alias("alike"), _line_hashes(F.col("text"))["line"].alias("lines"))
+    hashed = materialize(hashed, spark, "text-lines")
+    common = boilerplate_lines(hashed, least, share).groupBy(F.col("source").alias("_of")).agg(F.collect_list("line").alias("_common"))
+    common = materialize(common, spark, "common-lines")
+
+    words = F.filter(F.split(F.lower(text), r"[\x00-/:-`{-\x7F]+"), lambda w: w != "")
+    sharing = documents.join(common, F.col("source").eqNullSafe(F.col("_of"))).where(F.arrays_overlap(_line_hashes(F.col("text"))["line"], "_common"))
+    texts = sharing.groupBy(F.xxhash64(text).alias("alike")).agg(F.first("text").alias("text"))
+    texts = texts.select("alike", F.sort_array(F.array_distinct(_let(words, lambda w: _phrases(w)))).alias("phrases"))
+    texts = materialize(texts, spark, "text-phrases")
+    placed = texts.select("alike", F.explode(F.slice("phrases", 1, SKETCH)).alias("phrase"))
+    ends = placed.groupBy("phrase").agg(F.min("alike").alias("a"), F.max("alike").alias("b")).where("a < b")
+    pairs = placed.join(ends, "phrase").select("alike", F.explode(F.array("a", "b")).alias("other")).where("alike <> other").distinct()
+    others = texts.select(F.col("alike").alias("other"), F.col("phrases").alias("_phrases"))
+    shared = F.size(F.array_intersect("phrases", "_phrases"))
+    links = pairs.join(texts, "alike").join(others, "other").where(shared >= similarity * (F.size("phrases") + F.size("_phrases") - shared))
+    stars = star_links(links.select(F.col("alike").alias("a"), F.col("other").alias("b")))
+    return hashed.join(stars, F.col("alike") == F.col("node"), "left").select("doc_id", F.coalesce("component", "alike").alias("class_id"))
+
+
 def judge_documents(
     documents: DataFrame, least: int = LINE_LIMIT, share: float = LINE_SHARE, max_lost: float = MAX_LOST, alike: DataFrame | None = None
 ) -> DataFrame:

@@ -34,6 +34,13 @@ def test_copies_survive_the_quality_rules(spark, sf001):
     assert P.keep_one_of_each_class(spark, kept, sf001).where("doc_id is not null").count() == 1
 
 
+def test_quality_rules_are_column_expressions(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    monkeypatch.setattr(type(docs), "mapInArrow", None)
+    monkeypatch.setattr(type(docs.groupBy()), "applyInArrow", None)
+    assert P.pass_quality_rules(spark, docs, sf001).count()
+
+
 def test_empty_table(spark, sf001):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in P.STAGES:

@@ -70,6 +70,18 @@ def test_known_copies_are_no_boilerplate(spark):
     assert not any(r.kept for r in Q.judge_documents(documents).collect())
 
 
+def test_near_copies_share_a_class(spark):
+    own = _own_lines(60)  # made-up texts: near copies of one, and different ones under a common notice
+    rows = [(i, "\n".join(line + " more" * (i // 10 + 1) if k == i % 10 else line for k, line in enumerate(own[:10])), "a") for i in range(30)]
+    rows += [(100 + i, f"Ask the office for a written permit.\n{own[20 + i]}", "a") for i in range(30)]
+    rows += [(200, None, "a"), (201, "", None), (None, rows[0][1], "a")]
+    found = Q.near_copies(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id for r in found), key=str) == sorted((r[0] for r in rows), key=str)
+    classes = {r.doc_id: r.class_id for r in found if r.doc_id is not None}
+    assert len({classes[i] for i in range(30)}) == 1
+    assert len({classes[i] for i in [0, *range(100, 130)]}) == 31
+
+
 def test_documents_of_little_but_boilerplate_are_rejected(spark):
     lines = _own_lines(3)
     shared = "\n".join(" ".join(line.split()[:10]) for line in lines)
