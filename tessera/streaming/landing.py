@@ -16,17 +16,22 @@ from pyspark.sql import functions as F
 from tessera.sources import landing as L
 from tessera.streaming.common import file_stream, run_until_caught_up
 
+TASK_BYTES = 32 << 20  # text that one task sorts
+
 
 def _loader(spark: SparkSession, target: str, quarantine: str, files: str):
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = L.under(batch, L.PEOPLE_PREFIX)
         seen = spark.read.parquet(files).where(F.col("batch_id") != batch_id).select("file_name", "line_number")
+        # As many parts as the text needs: the number of shuffle partitions is fixed in a stream, however much has landed.
+        size = lines.agg(F.sum(F.octet_length("file_name") + F.octet_length("line"))).first()[0] or 0
+        lines = lines.repartition(size // TASK_BYTES + 1, "file_name", "line_number")
         # a file that landed twice since the last run brings each line twice
         lines = lines.dropDuplicates(["file_name", "line_number"]).join(seen, ["file_name", "line_number"], "left_anti")
         classified = L.classify_people(lines).persist()
         L.loaded(classified).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
         L.rejected(classified).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        lines.select("file_name", "line_number").distinct().write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")
+        lines.select("file_name", "line_number").write.mode("overwrite").parquet(f"{files}/batch_id={batch_id}")
         classified.unpersist()
 
     return load

@@ -34,6 +34,18 @@ def test_autoload_batch_replay_loads_each_line_once(spark, sf0001):
     assert loaded_table(spark, target).count() == first
 
 
+def test_autoload_deals_out_lines_by_their_size(spark, sf001, monkeypatch):
+    from tessera.streaming import landing
+
+    monkeypatch.setattr(landing, "TASK_BYTES", 50_000)
+    lines = spark.read.parquet(f"{sf001}/dump_lines.parquet")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([], "file_name string, line_number long").write.parquet(f"{root}/files/batch_id=-1")
+    _loader(spark, f"{root}/people", f"{root}/quarantine", f"{root}/files")(lines, 0)
+    loaded = loaded_table(spark, f"{root}/people")
+    assert loaded.select(F.input_file_name()).distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_change_ids_count_once_whoever_they_concern(spark):
     from tessera.plans.staff import STAFF_COLUMNS, employee_current_snapshot
     from tessera.streaming import staff as ST
