op13_hard_negative_mining: score and rank an anchor's rows in fewer, larger steps

Symptom: Mining hard negatives spent most of its time in Python, on many small steps for each anchor.
Evidence: On 51,282 vectors the search took 722 Python CPU seconds per input GB of 935 in all. A profile showed lots of 512 rows, each filtered and ranked again for each of five positives, integer products, and a heap walk over all 256 cells for each anchor.
Fix: Cells are ordered with one sort, lots double in size, one ranking serves all positives of an anchor, and products use the quickest number type that is exact for the vectors at hand. Scores above 2^56 no longer overflow when compared with the positive's.
Effect: at 0.6 GB of input CPU 188 -> 166 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4026 -> 963 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 437 -> 71 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 0.6 GB of input CPU 182 -> 155 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -14,6 +14,8 @@ number of both.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +32,7 @@ SCORE_PERCENT = (30, 90)  # of the positive's score, that a negative may have
 CODES = 16  # for each half
 SAMPLED_ROWS = 5_000  # that the codebooks are learned from
 SHARD_ROWS, BLOCK_ANCHORS = 50_000, 20_000  # in one task
+ANY_SCORE = np.iinfo(np.int64).max
 
 
 def _usable(vectors: DataFrame, is_anchor: Column) -> DataFrame:
@@ -53,19 +56,20 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` highest scores in order, ties by smaller id."""
-    if len(scores) > n:
-        enough = scores >= np.partition(scores, len(scores) - n)[len(scores) - n]
-        ids, scores = ids[enough], scores[enough]
-    order = np.lexsort((ids, -scores))[:n]
-    return ids[order], scores[order]
-
-
 def _found(parts: list[tuple]) -> pa.Table:
     return pa.table(dict(zip(("anchor_id", "positive_id", "positive_score", "id", "score"), map(np.concatenate, zip(*parts)))))
 
 
+def _exact_type(vectors: np.ndarray, queries: np.ndarray) -> type:
+    """The quickest number type that holds all inner products of these whole numbers exactly.
+
+    No sum on the way to a product is larger than the product of the two lengths.
+    """
+    lengths = [math.sqrt(np.einsum("nd,nd->n", m, m, dtype=np.float64).max()) for m in (vectors, queries)]
+    largest = 1.01 * lengths[0] * lengths[1]  # with room for rounding
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+
+
 def _search(rows: pa.Table, anchors: pa.Table, codebooks, n: int, percent: tuple[int, int] | None) -> pa.Table:
     """The shard's best ``n`` rows for each anchor, or for each of an anchor's positives.
 
@@ -81,28 +85,36 @@ def _search(rows: pa.Table, anchors: pa.Table, codebooks, n: int, percent: tuple
     queries = _matrix(anchors["vector"], width)
     index = MultiIndex(vectors, codebooks)
     first, second = index.bounds(queries)
+    exact = _exact_type(vectors, queries)
+    vectors, queries = vectors.astype(exact, copy=False), queries.astype(exact, copy=False)
     for k, (anchor, label) in enumerate(zip(anchors["vec_id"].to_pylist(), anchors["label"].to_pylist())):
+        # for each positive, the lowest and highest score that its negatives may have
         if percent is None:
-            windows = [(anchor, 0, -np.inf, np.inf)]
+            windows = [(anchor, 0, -ANY_SCORE, ANY_SCORE)]
         else:
-            windows = [(p["id"], p["score"], percent[0] * p["score"] / 100, percent[1] * p["score"] / 100) for p in anchors["positives"][k].as_py()]
-        found = [(none, none)] * len(windows)
+            windows = [(p["id"], p["score"], -(-percent[0] * p["score"] // 100), percent[1] * p["score"] // 100) for p in anchors["positives"][k].as_py()]
+        windows = [w for w in windows if w[2] <= w[3]]
+        if not windows:
+            continue
+        positive, positive_score, low, high = np.array(windows, np.int64).T
+        found, scores, least = none, none, low.copy()  # least: the score with which a row can still enter a window's result
         for lot, later in index.visit(first[k], second[k]):
             lot = lot[(labels[lot] == label) & (ids[lot] != anchor) if percent is None else labels[lot] != label]
-            scores = vectors[lot] @ queries[k]
-            done = True
-            for w, (_, score, low, high) in enumerate(windows):
-                if percent is None:
-                    fits = slice(None)
-                else:
-                    fits = (100 * scores >= percent[0] * score) & (100 * scores <= percent[1] * score)
-                found[w] = _best(np.concatenate([found[w][0], ids[lot][fits]]), np.concatenate([found[w][1], scores[fits]]), n)
-                # certified: whatever comes later scores too low, or the window is empty
-                done &= low > high or later < low or (len(found[w][0]) == n and later < found[w][1][-1])
-            if done:
+            new = np.einsum("nd,d->n", vectors.take(lot, axis=0), queries[k]).astype(np.int64)
+            near = (new >= least.min()) & (new <= high.max())
+            found, scores = np.concatenate([found, ids[lot[near]]]), np.concatenate([scores, new[near]])
+            order = np.lexsort((found, -scores))
+            found, scores = found[order], scores[order]
+            starts = np.searchsorted(-scores, -high)
+            stops = np.minimum(starts + n, np.searchsorted(-scores, -low, side="right"))
+            full = stops - starts == n
+            least[full] = scores[stops[full] - 1]
+            found, scores = found[: stops.max()], scores[: stops.max()]
+            if later < least.min():
                 break
-        for (positive, score, _, _), (others, scores) in zip(windows, found):
-            out.append((np.full(len(others), anchor), np.full(len(others), positive), np.full(len(others), score), others, scores))
+        sizes = stops - starts
+        best = np.concatenate([np.arange(a, b) for a, b in zip(starts, stops)])
+        out.append((np.full(len(best), anchor), np.repeat(positive, sizes), np.repeat(positive_score, sizes), found[best], scores[best]))
     return _found(out)
 
 

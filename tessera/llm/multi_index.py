@@ -4,18 +4,17 @@ Vectors are cut in halves, and each half has a codebook of its own.  A cell
 holds the vectors with the same code in both halves.  For a query, each half
 gives every code an upper bound on its part of the inner product: the code's
 own product plus its radius, the farthest that one of its vectors lies away.
-A heap walks the two sorted lists of bounds and meets the cells in order of
-their sums, so the next cell's bound holds for all vectors not yet seen.
+Cells are met in order of the sums of their bounds, so the next cell's sum
+holds for all vectors not yet seen.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
 
-LOT = 512  # vectors handed out together
+LOT = 2048  # vectors handed out first
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,9 +52,9 @@ class MultiIndex:
             np.maximum.at(radii, code, np.sqrt(((part - codes[nearest]) ** 2).sum(axis=1)))
             self.halves.append((codes[used], radii))
             cells = cells * len(used) + code
-        self.rows = np.argsort(cells, kind="stable")
-        n_cells = len(self.halves[0][1]) * len(self.halves[1][1])
-        self.starts = np.searchsorted(cells[self.rows], np.arange(n_cells + 1)).tolist()
+        rows = np.argsort(cells, kind="stable")
+        self.cells, starts, self.sizes = np.unique(cells[rows], return_index=True, return_counts=True)
+        self.rows = np.split(rows, starts[1:])  # of each cell that has any
 
     def _cut(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = vectors.astype(np.float64)
@@ -69,24 +68,14 @@ class MultiIndex:
     def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """Lots of row numbers for a query with these bounds, best cells first.
 
-        With each lot comes the highest product that any later row can have.
+        Each lot has about twice the rows of the one before.  With it comes the
+        highest product that any later row can have.
         """
-        if not len(self.rows):
-            return
-        order_1, order_2 = np.argsort(-first), np.argsort(-second)
-        best_1, best_2, codes_1, codes_2 = first[order_1].tolist(), second[order_2].tolist(), order_1.tolist(), order_2.tolist()
-        heap, lot, size = [(-best_1[0] - best_2[0], 0, 0)], [], 0
-        while heap:
-            _, i, j = heapq.heappop(heap)
-            if j + 1 < len(best_2):
-                heapq.heappush(heap, (-best_1[i] - best_2[j + 1], i, j + 1))
-            if j == 0 and i + 1 < len(best_1):
-                heapq.heappush(heap, (-best_1[i + 1] - best_2[0], i + 1, 0))
-            cell = codes_1[i] * len(best_2) + codes_2[j]
-            a, b = self.starts[cell], self.starts[cell + 1]
-            if b > a:
-                lot.append(self.rows[a:b])
-                size += b - a
-            if lot and (size >= LOT or not heap):
-                yield np.concatenate(lot), -heap[0][0] if heap else -np.inf
-                lot, size = [], 0
+        bounds = np.add.outer(first, second).ravel()[self.cells]
+        order = np.argsort(-bounds)
+        ends = np.cumsum(self.sizes[order])
+        start, seen, size = 0, 0, LOT
+        while start < len(order):
+            stop = int(np.searchsorted(ends, seen + size)) + 1
+            yield np.concatenate([self.rows[cell] for cell in order[start:stop].tolist()]), bounds[order[stop]] if stop < len(order) else -np.inf
+            start, seen, size = stop, ends[min(stop, len(ends)) - 1], 2 * size

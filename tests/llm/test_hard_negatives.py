@@ -49,6 +49,14 @@ def test_same_as_all_pairs(spark, width, spread, limits):
     assert sorted(map(tuple, got.collect())) == _mine(rows, lambda i: i % 10 == 0, 3, 4, 30, 90)
 
 
+@pytest.mark.parametrize("factor", [2**4, 2**20])
+def test_scores_of_long_vectors_are_exact(spark, factor):
+    rows = [(k, [float(factor * x) for x in v], label) for k, v, label in _made_up(200, 8, 3, 0.3)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = mine_hard_negatives(frame, F.col("vec_id") % 10 == 0, 3, 4)
+    assert sorted(map(tuple, got.collect())) == _mine(rows, lambda i: i % 10 == 0, 3, 4, 30, 90)
+
+
 def test_no_rows(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert mine_hard_negatives(frame, F.col("vec_id") % 10 == 0).count() == 0
@@ -68,3 +76,10 @@ def test_cells_come_in_order_of_their_bounds():
         assert sorted(seen) == list(range(3000))
     lot, later = next(index.visit(first[0], second[0]))
     assert later < (vectors @ vectors[0]).max()  # the best rows need no second lot
+
+
+def test_lots_grow():
+    vectors = np.random.default_rng(0).integers(-99, 99, (20_000, 4))
+    index = MultiIndex(vectors, (learn_codes(vectors[:, :2], 16), learn_codes(vectors[:, 2:], 16)))
+    first, second = index.bounds(vectors[:1])
+    assert len(list(index.visit(first[0], second[0]))) <= 4
